@@ -39,4 +39,4 @@ def added_date(col) -> Column:
         F.lpad(F.regexp_extract(text, LONG_PATTERN, 2), 2, "0"),
     )
     iso_text = F.when(text.rlike(ISO_PATTERN), text).when(text.rlike(LONG_PATTERN), long_as_iso)
-    return F.try_to_date(iso_text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(iso_text, "yyyy-MM-dd")

@@ -58,7 +58,9 @@ def split_members(col, separators: str = ",|", drop=()) -> Column:
 
 def nfc(col) -> Column:
     """Unicode NFC composition, evaluated in the JVM by ICU (bundled with Spark)."""
-    return F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), as_column(col), F.lit(False))
+    c = as_column(col)
+    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))
+    return F.when(c.isNotNull(), composed)
 
 
 def normalize_title(col) -> Column:
