@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecat.functions.digest import signed_md5
+from cinecat.plans.reference_sql import digest
 from cinecat.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, ROLES
 from cinecat.sources.storage import new_folder, read_table
 
@@ -268,3 +269,44 @@ def password_change_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def account_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The account table with its four string columns."""
     return spark.read.schema(ACCOUNT_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/accounts.parquet")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SECRET_DIGEST_SQL = f"SELECT signup_id, username, {digest('secret')} AS password FROM signups"
+ACCOUNT_SIGNUP_APPEND_SQL = (
+    "SELECT name, type, username, password FROM accounts UNION ALL "
+    f"SELECT name, 'User', username, {digest('secret')} FROM signups"
+)
+ACCOUNT_SIGNUP_MERGE_SQL = (
+    "WITH f AS (SELECT DISTINCT * FROM signups WHERE username NOT IN (SELECT username FROM accounts)), "
+    "w AS (SELECT *, row_number() OVER (PARTITION BY username ORDER BY submitted_at DESC, signup_id DESC) AS rk FROM f) "
+    "SELECT name, type, username, password FROM accounts UNION ALL "
+    f"SELECT name, 'User', username, {digest('secret')} FROM w WHERE rk = 1"
+)
+ACCOUNT_LOOKUP_SQL = (
+    "SELECT username, password FROM accounts WHERE username IN (SELECT username FROM password_changes)"
+)
+ACCOUNT_VALIDATION_SQL = (
+    "WITH s AS (SELECT username FROM (SELECT DISTINCT * FROM accounts) GROUP BY username HAVING count(*) > 1) "
+    "SELECT name, type, username, coalesce(type IN ('User', 'Admin'), false) AS role_ok, "
+    "coalesce(regexp_full_match(password, '[0-9-]+') AND length(password) >= 16, false) AS digest_ok, "
+    "username IN (SELECT username FROM s) AS shared_username FROM accounts"
+)
+SIGNUP_CONFLICTS_SQL = (
+    "WITH r AS (SELECT DISTINCT signup_id, username FROM signups), "
+    "n AS (SELECT username, count(*) AS asks FROM r GROUP BY username) "
+    "SELECT signup_id, r.username, CASE WHEN r.username IN (SELECT username FROM accounts) THEN 'existing_account' "
+    "WHEN asks > 1 THEN 'repeated_request' END AS conflict FROM r JOIN n ON r.username = n.username "
+    "WHERE r.username IN (SELECT username FROM accounts) OR asks > 1"
+)
+ACCOUNTS_ROLE_COUNTS_SQL = (
+    "SELECT type, count(*) AS account_rows, count(DISTINCT username) AS usernames FROM accounts GROUP BY type"
+)
+PASSWORD_CHANGE_APPLY_SQL = (
+    f"WITH c AS (SELECT DISTINCT change_id, username, requested_at, {digest('old_secret')} AS old_d, "
+    f"{digest('new_secret')} AS new_d FROM password_changes WHERE new_secret IS NOT NULL), "
+    "w AS (SELECT *, row_number() OVER (PARTITION BY username, old_d ORDER BY requested_at, change_id) AS rk FROM c) "
+    "SELECT a.name, a.type, a.username, coalesce(w.new_d, a.password) AS password FROM accounts a "
+    "LEFT JOIN w ON a.username = w.username AND a.password = w.old_d AND w.rk = 1"
+)

@@ -108,3 +108,26 @@ def catalog_duplicate_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def duplicate_title_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles that recur under several IDs once case, spacing and Unicode form are set aside."""
     return duplicate_titles(_catalog(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CATALOG_DEDUP_SQL = "SELECT DISTINCT * FROM catalog"
+CATALOG_DUPLICATE_IDS_SQL = (
+    "WITH v AS (SELECT *, count(*) AS n FROM catalog WHERE ID IS NOT NULL GROUP BY ALL) "
+    "SELECT ID, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS version_count FROM v GROUP BY ID HAVING sum(n) >= 2"
+)
+CATALOG_VALIDATION_SQL = (
+    "SELECT * EXCLUDE (reason), CASE WHEN reason IS NULL THEN 'accepted' ELSE 'quarantined' END AS status, "
+    "reason FROM ("
+    "SELECT *, CASE WHEN ID IS NULL OR trim(ID) = '' THEN 'missing_id' "
+    "WHEN Type IS NULL OR Type NOT IN ('Movie', 'TV Show') THEN 'bad_type' "
+    "WHEN release_year IS NULL OR NOT regexp_full_match(release_year, '[0-9]{4}') THEN 'bad_year' "
+    "WHEN Title IS NULL OR trim(Title) = '' THEN 'missing_title' END AS reason FROM catalog)"
+)
+DUPLICATE_TITLE_REPORT_SQL = (
+    "WITH k AS (SELECT DISTINCT regexp_replace(trim(lower(nfc_normalize(Title))), '\\s+', ' ', 'g') AS norm_title, "
+    "trim(release_year) AS release_year, ID FROM catalog WHERE ID IS NOT NULL AND Title IS NOT NULL) "
+    "SELECT norm_title, release_year, count(*) AS id_count, list_sort(list(ID)) AS ids FROM k "
+    "WHERE norm_title <> '' GROUP BY norm_title, release_year HAVING count(*) >= 2"
+)

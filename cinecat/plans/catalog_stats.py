@@ -14,6 +14,7 @@ from cinecat.functions.dates import added_date
 from cinecat.functions.numbers import percent_half_up, rating_band, rating_number, year_as_int
 from cinecat.functions.text import split_members, trim_spaces
 from cinecat.operators.topk import top_k_per_group
+from cinecat.plans.reference_sql import members, percent, rating_num, year_int
 from cinecat.schema import TITLE_COLUMNS
 from cinecat.sources.storage import read_table
 
@@ -224,3 +225,74 @@ def catalog_column_profile_job(spark: SparkSession, tables_dir: str) -> DataFram
 def top_rated_per_genre_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The five best-rated titles of every genre."""
     return top_rated_per_genre(_catalog(spark, tables_dir), k)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RELEASES_PER_YEAR_BY_TYPE_SQL = "SELECT release_year, Type, count(*) AS title_count FROM catalog GROUP BY ALL"
+RELEASES_PER_YEAR_NORMALIZED_SQL = (
+    f"SELECT {year_int('release_year')} AS release_year, count(*) AS title_count FROM catalog GROUP BY 1 "
+    "ORDER BY title_count DESC, release_year ASC NULLS LAST"
+)
+
+
+def _member_count_sql(column: str, name: str, seps: str, drop: str | None = None) -> str:
+    return (
+        f"SELECT {name}, count(*) AS title_count FROM "
+        f"(SELECT unnest({members(column, seps, drop)}) AS {name} FROM catalog) GROUP BY 1"
+    )
+
+
+GENRE_MEMBER_COUNTS_SQL = _member_count_sql("Genre", "genre", "[,|]")
+DIRECTOR_TITLE_COUNTS_SQL = _member_count_sql("Director", "director", ",")
+CAST_APPEARANCES_SQL = _member_count_sql('"Cast"', "actor", "[,|]", "\\N")
+COUNTRY_TITLE_COUNTS_SQL = _member_count_sql("Country", "country", ",")
+GENRE_YEAR_SHARE_MATRIX_SQL = (
+    f"WITH e AS (SELECT unnest({members('Genre')}) AS g, {year_int('release_year')} AS y, "
+    "Title IS NOT NULL AS t FROM catalog), "
+    "b AS (SELECT g, count(*) AS base FROM e GROUP BY g), "
+    "c AS (SELECT y, g, count(*) FILTER (WHERE t) AS titled_count FROM e WHERE y IS NOT NULL GROUP BY y, g) "
+    f"SELECT y AS release_year, c.g AS genre, titled_count, {percent('titled_count', 'base')} AS percentage "
+    "FROM c JOIN b ON c.g = b.g WHERE titled_count > 0"
+)
+RATING_DISTRIBUTION_SQL = (
+    "WITH r AS (SELECT CASE WHEN regexp_full_match(Rating, '\\s*[+-]?\\d+(\\.\\d+)?\\s*') "
+    "THEN CAST(TRY_CAST(regexp_extract(Rating, '^\\s*([+-]?\\d+)', 1) AS BIGINT) AS VARCHAR) END AS band, "
+    "Rating FROM catalog) "
+    "SELECT coalesce(band, trim(Rating)) AS rating_group, count(*) AS title_count, band IS NOT NULL AS is_score "
+    "FROM r GROUP BY 1, 3"
+)
+DURATION_STATS_BY_TYPE_SQL = (
+    "WITH d AS (SELECT lower(trim(Type)) AS k, "
+    "CASE WHEN regexp_full_match(Duration, '\\d+ min') THEN CAST(regexp_extract(Duration, '^(\\d+)', 1) AS DOUBLE) END AS mins, "
+    "CASE WHEN regexp_full_match(Duration, '\\d+ Seasons?') THEN CAST(regexp_extract(Duration, '^(\\d+)', 1) AS DOUBLE) END AS seasons "
+    "FROM catalog) "
+    "SELECT 'Movie' AS kind, count(*) FILTER (WHERE k = 'movie') AS title_count, "
+    "count(mins) FILTER (WHERE k = 'movie') AS valued_count, avg(mins) FILTER (WHERE k = 'movie') AS mean_value FROM d "
+    "UNION ALL SELECT 'TV Show', count(*) FILTER (WHERE k = 'tv show'), count(seasons) FILTER (WHERE k = 'tv show'), "
+    "avg(seasons) FILTER (WHERE k = 'tv show') FROM d"
+)
+_MONTH_NAMES = "January|February|March|April|May|June|July|August|September|October|November|December"
+TITLES_ADDED_PER_MONTH_SQL = (
+    "WITH d AS (SELECT trim(Date_Added) AS t FROM catalog), "
+    "p AS (SELECT CASE WHEN regexp_full_match(t, '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST(t AS DATE) "
+    f"WHEN regexp_full_match(t, '({_MONTH_NAMES}) [1-9]\\d?, \\d{{4}}') "
+    "THEN CAST(try_strptime(t, '%B %d, %Y') AS DATE) END AS dt FROM d) "
+    "SELECT CAST(date_trunc('month', dt) AS DATE) AS month, count(*) AS titles_added FROM p "
+    "WHERE dt IS NOT NULL GROUP BY 1"
+)
+CATALOG_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE trim(\"{c}\") = '') AS empty_count, count(DISTINCT \"{c}\") AS distinct_count, "
+    f"CAST(max(length(\"{c}\")) AS INTEGER) AS max_length FROM catalog"
+    for c in TITLE_COLUMNS
+)
+TOP_RATED_PER_GENRE_SQL = (
+    f"WITH d AS (SELECT DISTINCT * FROM catalog), e AS (SELECT *, unnest({members('Genre')}) AS g, "
+    f"{rating_num('Rating')} AS num FROM d), "
+    "r AS (SELECT g, ID, Title, num, row_number() OVER (PARTITION BY g ORDER BY num DESC, ID ASC NULLS LAST, "
+    "Title ASC NULLS LAST, Type ASC NULLS LAST, Director ASC NULLS LAST, \"Cast\" ASC NULLS LAST, "
+    "Country ASC NULLS LAST, Date_Added ASC NULLS LAST, release_year ASC NULLS LAST, Rating ASC NULLS LAST, "
+    "Duration ASC NULLS LAST, Genre ASC NULLS LAST, Description ASC NULLS LAST) AS rk FROM e WHERE num IS NOT NULL) "
+    "SELECT g AS genre, CAST(rk AS INTEGER) AS rank, ID, Title, num AS rating FROM r WHERE rk <= 5"
+)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinecat.functions.digest import signed_md5
+from cinecat.plans.reference_sql import digest
 from cinecat.schema import ROLES
 from cinecat.sources.storage import read_table
 
@@ -329,3 +330,61 @@ def late_attempt_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def login_risk_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A risk score for every distinct login attempt."""
     return risk_scores(classified_attempts(*_inputs(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CREDENTIALS_SQL = (
+    "cred AS (SELECT username, password, count(*) AS records, count(DISTINCT type) AS types, "
+    "min(type) AS type, min(name) AS name FROM (SELECT DISTINCT username, password, type, name FROM accounts "
+    "WHERE type IN ('User', 'Admin') AND password IS NOT NULL AND username IS NOT NULL) GROUP BY username, password)"
+)
+_CLASSIFIED_SQL = (
+    f"WITH {_CREDENTIALS_SQL}, d AS (SELECT DISTINCT * FROM login_attempts), "
+    f"c AS (SELECT d.*, CASE WHEN cred.types = 1 THEN cred.type ELSE 'Rejected' END AS outcome "
+    f"FROM d LEFT JOIN cred ON d.username = cred.username AND {digest('d.secret')} = cred.password) "
+)
+LOGIN_CLASSIFICATION_SQL = (
+    f"WITH {_CREDENTIALS_SQL} SELECT a.attempt_id, a.username, CASE WHEN cred.records = 1 THEN cred.name END AS name, "
+    "CASE WHEN cred.records = 1 THEN cred.type ELSE 'Rejected' END AS outcome FROM login_attempts a "
+    f"LEFT JOIN cred ON a.username = cred.username AND {digest('a.secret')} = cred.password"
+)
+LOGIN_OUTCOMES_PER_USER_SQL = (
+    _CLASSIFIED_SQL + "SELECT username, count(*) AS attempts, count(*) FILTER (WHERE outcome <> 'Rejected') AS accepted, "
+    "count(*) FILTER (WHERE outcome = 'Rejected') AS rejected FROM c WHERE username IS NOT NULL GROUP BY username"
+)
+LOGIN_OUTCOMES_HOURLY_SQL = (
+    _CLASSIFIED_SQL + "SELECT date_trunc('hour', timezone('UTC', attempted_at)) AS hour_start, outcome, "
+    "count(*) AS attempts FROM c GROUP BY 1, 2"
+)
+FAILED_LOGIN_STREAKS_SQL = (
+    _CLASSIFIED_SQL + ", o AS (SELECT username, attempted_at, outcome = 'Rejected' AS rej, "
+    "row_number() OVER (PARTITION BY username ORDER BY attempted_at, attempt_id) - "
+    "row_number() OVER (PARTITION BY username, outcome = 'Rejected' ORDER BY attempted_at, attempt_id) AS grp "
+    "FROM c WHERE username IS NOT NULL) "
+    "SELECT username, timezone('UTC', min(attempted_at)) AS first_attempt_at, "
+    "timezone('UTC', max(attempted_at)) AS last_attempt_at, count(*) AS failures "
+    "FROM o WHERE rej GROUP BY username, grp HAVING count(*) >= 5"
+)
+BRUTE_FORCE_WINDOWS_SQL = (
+    _CLASSIFIED_SQL + ", w AS (SELECT username, timezone('UTC', to_timestamp(floor(epoch(attempted_at) / 600) * 600)) AS ws "
+    "FROM c WHERE outcome = 'Rejected' AND username IS NOT NULL) "
+    "SELECT username, ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, count(*) AS rejected "
+    "FROM w GROUP BY username, ws HAVING count(*) >= 20"
+)
+TOP_ATTEMPTED_USERNAMES_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM login_attempts), "
+    "c AS (SELECT username, count(*) AS attempts FROM d WHERE username IS NOT NULL GROUP BY username) "
+    "SELECT CAST(row_number() OVER (ORDER BY attempts DESC, username) AS INTEGER) AS rank, username, attempts, "
+    "attempts / (SELECT count(*) FROM d) AS share FROM c ORDER BY attempts DESC, username LIMIT 10"
+)
+DAILY_ACTIVE_ACCOUNTS_SQL = (
+    _CLASSIFIED_SQL + "SELECT CAST(timezone('UTC', attempted_at) AS DATE) AS day, "
+    "count(DISTINCT username) AS active_accounts FROM c WHERE outcome <> 'Rejected' GROUP BY 1"
+)
+LATE_ATTEMPT_REPORT_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM login_attempts) "
+    "SELECT CAST(timezone('UTC', attempted_at) AS DATE) AS day, count(*) AS attempts, "
+    "count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(attempted_at) > 600000000) AS late, "
+    "max((epoch_us(received_at) - epoch_us(attempted_at)) // 1000000) AS max_delay_seconds FROM d GROUP BY 1"
+)

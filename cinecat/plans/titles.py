@@ -7,14 +7,14 @@ they say otherwise: '10' < '7' as a rating, and ' 2020' is not '2020'.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinecat.functions.numbers import percent_half_up, rating_number, year_as_int
 from cinecat.functions.text import like_contains, split_members
 from cinecat.operators.basic import greater_than, in_range, preview, sort_desc
-from cinecat.schema import TITLE_COLUMNS
+from cinecat.plans.reference_sql import percent, year_int
 from cinecat.sources import files, tables
 from cinecat.sources.storage import new_folder, read_table
-from pyspark.sql import types as T
 
 BY_YEAR_COLUMNS = ["ID", "Title", "Type", "release_year", "Genre"]
 RATED_COLUMNS = ["ID", "Title", "Rating", "Genre"]
@@ -301,3 +301,60 @@ def catalog_report_run_job(
         part = back.select(F.lit(name).alias("report"), F.lit(folder).alias("folder"), "rows")
         summary = part if summary is None else summary.unionByName(part)
     return summary
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TITLES_BY_YEAR_TYPE_SQL = (
+    "SELECT ID, Title, Type, release_year, Genre FROM catalog WHERE release_year = '2020' AND Type = 'Movie'"
+)
+TITLES_RATED_ABOVE_SQL = "SELECT ID, Title, Rating, Genre FROM catalog WHERE Rating > '7'"
+TITLES_RATED_ABOVE_NUMERIC_SQL = (
+    "SELECT ID, Title, Rating, Genre FROM catalog "
+    "WHERE TRY_CAST(regexp_extract(Rating, '^\\s*([+-]?\\d+(\\.\\d+)?)\\s*$', 1) AS DOUBLE) > 7"
+)
+RELEASES_PER_YEAR_SQL = (
+    "SELECT release_year AS ReleaseYear, count(*) AS CountPerYear FROM catalog GROUP BY 1 "
+    "ORDER BY CountPerYear DESC, ReleaseYear ASC NULLS LAST"
+)
+GENRE_YEAR_SHARE_SQL = (
+    "WITH b AS (SELECT * FROM catalog WHERE contains(Genre, 'Drama')), "
+    f"c AS (SELECT count(*) FILTER (WHERE Title IS NOT NULL AND {year_int('release_year')} = 2020) AS n, "
+    "count(*) AS d FROM b) "
+    f"SELECT {percent('n', 'd')} AS Percentage FROM c"
+)
+GENRE_YEAR_SHARE_OF_YEAR_SQL = (
+    f"WITH b AS (SELECT * FROM catalog WHERE {year_int('release_year')} = 2020), "
+    "c AS (SELECT count(*) FILTER (WHERE Title IS NOT NULL AND contains(Genre, 'Drama')) AS n, "
+    "count(*) AS d FROM b) "
+    f"SELECT {percent('n', 'd')} AS Percentage FROM c"
+)
+TITLES_BY_TYPE_YEAR_GENRE_SQL = (
+    'SELECT Title, Director, Type, "Cast", release_year, Genre FROM catalog '
+    "WHERE Type = 'Movie' AND release_year = '2020' AND Genre = 'Drama'"
+)
+TITLES_BY_TYPE_YEAR_GENRE_MEMBER_SQL = (
+    'SELECT Title, Director, Type, "Cast", release_year, Genre FROM catalog '
+    "WHERE Type = 'Movie' AND release_year = '2020' "
+    "AND list_contains(list_transform(regexp_split_to_array(Genre, '[,|]'), lambda x: trim(x)), 'Drama')"
+)
+TITLES_RELEASED_BETWEEN_SQL = (
+    'SELECT ID, Title, Director, "Cast", release_year, Genre FROM catalog '
+    "WHERE release_year BETWEEN '2015' AND '2020'"
+)
+TITLE_SEARCH_SQL = "SELECT Title, Type, release_year, Genre, Description FROM catalog WHERE Title LIKE '%Harbor%'"
+DIRECTOR_SEARCH_SQL = (
+    "SELECT Title, Type, Director, release_year, Genre, Description FROM catalog WHERE Director LIKE '%Venkman%'"
+)
+TITLE_KEYWORD_SEARCH_BATCH_SQL = (
+    "SELECT t.term, c.ID, c.Title FROM catalog c JOIN (VALUES ('Harbor', '%Harbor%'), ('Café', '%Café%'), "
+    "('100%', '%100%%'), ('O''', '%O''%'), ('_', '%_%')) AS t(term, pat) ON c.Title LIKE t.pat"
+)
+CATALOG_ROW_COUNTS_SQL = "SELECT count(*) AS row_count, count(Title) AS titled_count FROM catalog"
+TOP_RELEASE_YEARS_PREVIEW_SQL = (
+    "WITH c AS (SELECT release_year, count(*) AS n FROM catalog GROUP BY 1 "
+    "ORDER BY n DESC, release_year ASC NULLS LAST LIMIT 20) "
+    "SELECT CASE WHEN release_year IS NULL THEN 'NULL' WHEN length(release_year) > 20 "
+    "THEN substr(release_year, 1, 17) || '...' ELSE release_year END AS ReleaseYear, "
+    "CAST(n AS VARCHAR) AS CountPerYear FROM c ORDER BY n DESC, release_year ASC NULLS LAST"
+)
