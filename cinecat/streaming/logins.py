@@ -40,6 +40,16 @@ def run_classification(
     return spark.read.parquet(output_dir)
 
 
+def real_attempts(timed: DataFrame, event_time: str) -> DataFrame:
+    """Drop clock ticks (rows without attempt_id) after event time has seen them.
+
+    The predicate refers to the event-time column, so the optimizer keeps it
+    above the watermark instead of pushing it below, and ticks still move the
+    watermark forward.
+    """
+    return timed.where(F.when(F.col(event_time).isNotNull(), F.col("attempt_id").isNotNull()))
+
+
 def _late_after_hour(hours_after_end: int = 1):
     hour_start = F.window("attempted_at", "1 hour").start
     return F.col("received_at") >= hour_start + F.expr(f"INTERVAL {1 + hours_after_end} HOURS")
@@ -53,7 +63,7 @@ def hourly_outcome_stream(attempts: DataFrame, accounts: DataFrame) -> DataFrame
     attempt time seen, so a three-hour watermark never drops them.
     """
     timed = attempts.withWatermark("attempted_at", "3 hours")
-    real = timed.where(F.col("attempt_id").isNotNull()).dropDuplicatesWithinWatermark(["attempt_id"])
+    real = real_attempts(timed.dropDuplicatesWithinWatermark(["attempt_id"]), "attempted_at")
     on_time = real.where(~_late_after_hour())
     classified = classify(on_time, accounts)
     counts = classified.groupBy(F.window("attempted_at", "1 hour").alias("w"), "outcome").agg(
@@ -86,7 +96,7 @@ def brute_force_stream(attempts: DataFrame, accounts: DataFrame, threshold: int
     ignored; windows are emitted once, when the watermark passes them.
     """
     timed = attempts.withWatermark("attempted_at", "1 hour")
-    real = timed.where(F.col("attempt_id").isNotNull()).dropDuplicatesWithinWatermark(["attempt_id"])
+    real = real_attempts(timed.dropDuplicatesWithinWatermark(["attempt_id"]), "attempted_at")
     window_end = F.window("attempted_at", "10 minutes").end
     on_time = real.where(F.col("received_at") < window_end + F.expr("INTERVAL 30 MINUTES"))
     rejected = classify(on_time, accounts).where(
