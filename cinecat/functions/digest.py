@@ -11,16 +11,26 @@ from pyspark.sql import functions as F
 from cinecat.functions.text import as_column
 
 
+def _hex_value(hex_digest: Column, pos: int) -> Column:
+    """Value 0..15 of the lower-case hex digit at 1-based ``pos``.
+
+    '0'..'9' are code points 48..57 and 'a'..'f' 97..102, so the value is the
+    low four bits plus 9 for letters (bit 6 set): branch-free arithmetic.
+    """
+    code = F.ascii(F.substring(hex_digest, pos, 1))
+    return code.bitwiseAND(15) + F.shiftright(code, 6) * 9
+
+
 def _signed_byte(hex_digest: Column, index: int) -> Column:
-    unsigned = F.conv(F.substring(hex_digest, 2 * index + 1, 2), 16, 10).cast("int")
-    return F.when(unsigned > 127, unsigned - 256).otherwise(unsigned).cast("string")
+    unsigned = _hex_value(hex_digest, 2 * index + 1) * 16 + _hex_value(hex_digest, 2 * index + 2)
+    return (unsigned - F.shiftright(unsigned, 7) * 256).cast("string")
 
 
 def signed_md5(col) -> Column:
     """Digest a string column; NULL stays NULL.
 
-    Written as sixteen plain expressions over the hex digest rather than a
-    lambda, so the whole digest stays inside generated code.
+    Built from plain arithmetic over the hex digest, so the whole digest stays
+    inside generated code with no per-byte base conversion.
     """
     hex_digest = F.md5(F.encode(as_column(col), "UTF-8"))
-    return F.when(hex_digest.isNotNull(), F.concat(*[_signed_byte(hex_digest, i) for i in range(16)]))
+    return F.concat(*[_signed_byte(hex_digest, i) for i in range(16)])
