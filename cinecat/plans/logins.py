@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cinecat.functions.digest import signed_md5
 from cinecat.plans.reference_sql import digest
 from cinecat.schema import ROLES
-from cinecat.sources.storage import read_table
+from cinecat.sources.storage import materialize, read_table
 
 REJECTED = "Rejected"
 
@@ -79,14 +79,22 @@ def classify(attempts: DataFrame, accounts: DataFrame, agree_on_name: bool = Fal
     )
 
 
-def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per attempt_id (retransmits are exact copies)."""
-    return attempts.dropDuplicates(["attempt_id"])
+ATTEMPT_COLUMNS = ["attempt_id", "username", "secret", "attempted_at", "received_at"]
 
 
-def classified_attempts(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
+def distinct_attempts(attempts: DataFrame, columns=ATTEMPT_COLUMNS) -> DataFrame:
+    """One row per attempt_id, keeping only the needed columns.
+
+    A retransmitted attempt repeats the whole row, so any copy will do. The
+    columns are pruned first, and copies are dropped within each task before
+    the shuffle on attempt_id, which spreads evenly whatever the usernames.
+    """
+    return attempts.select(*columns).dropDuplicates(["attempt_id"])
+
+
+def classified_attempts(attempts: DataFrame, accounts: DataFrame, columns=ATTEMPT_COLUMNS) -> DataFrame:
     """Distinct attempts with their outcome. Duplicates go before the digest and join."""
-    return classify(distinct_attempts(attempts), accounts)
+    return classify(distinct_attempts(attempts, columns), accounts)
 
 
 # ---------------------------------------------------------------- queries
@@ -137,66 +145,58 @@ def failed_streaks(classified: DataFrame, min_length: int = 5) -> DataFrame:
 
     Attempts are ordered by (attempted_at, attempt_id). The scan runs in two
     levels so that no username's whole history is sorted in one task: runs are
-    first found within each (username, UTC day); runs touching a day's edges are
-    then stitched across that username's days, a small per-day table.
+    found within each (username, UTC day), labelled by the number of accepted
+    attempts before them that day; runs touching a day's edges are then
+    stitched across that username's days, on a table of one row per day.
     """
     t = classified.where(F.col("username").isNotNull()).select(
         "username",
         "attempted_at",
         "attempt_id",
-        (F.col("outcome") == REJECTED).alias("rej"),
+        (F.col("outcome") != REJECTED).cast("int").alias("ok"),
         utc_day("attempted_at").alias("day"),
     )
-    in_day = Window.partitionBy("username", "day").orderBy("attempted_at", "attempt_id")
-    t = t.withColumn("pos", F.row_number().over(in_day)).withColumn(
-        "day_size", F.count(F.lit(1)).over(Window.partitionBy("username", "day"))
+    in_day = (
+        Window.partitionBy("username", "day")
+        .orderBy("attempted_at", "attempt_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # Runs of rejected attempts: position minus rank among rejected rows is constant within a run.
-    rej_rank = F.row_number().over(Window.partitionBy("username", "day", "rej").orderBy("attempted_at", "attempt_id"))
+    # The labelled attempts feed several branches below; they are written once.
+    t = materialize(t.withColumn("ok_before", F.sum("ok").over(in_day)), "login-runs")
+    # Both aggregates below group by keys that include (username, day), so they
+    # reuse the window's partitioning instead of shuffling again.
+    days = t.groupBy("username", "day").agg(F.sum("ok").alias("ok_total"))
     runs = (
-        t.withColumn("grp", F.col("pos") - rej_rank)
-        .where("rej")
-        .groupBy("username", "day", "grp")
+        t.where(F.col("ok") == 0)
+        .groupBy("username", "day", "ok_before")
         .agg(
             F.min(F.struct("attempted_at", "attempt_id")).alias("first"),
             F.max(F.struct("attempted_at", "attempt_id")).alias("last"),
             F.count(F.lit(1)).alias("failures"),
-            F.min("pos").alias("first_pos"),
-            F.max("pos").alias("last_pos"),
-            F.first("day_size").alias("day_size"),
         )
+        .join(days, ["username", "day"])
     )
-    touches_start = F.col("first_pos") == 1
-    touches_end = F.col("last_pos") == F.col("day_size")
+    touches_start = F.col("ok_before") == 0
+    touches_end = F.col("ok_before") == F.col("ok_total")
     inner = runs.where(~touches_start & ~touches_end).select(
         "username", F.col("first.attempted_at").alias("first_attempt_at"),
         F.col("last.attempted_at").alias("last_attempt_at"), "failures",
     )
-    # Per (username, day): the run at the day's start (head), the run at its end
-    # (tail), and whether the whole day is rejected (full).
-    days = t.groupBy("username", "day").agg(F.min(F.col("rej").cast("int")).alias("all_rej"))
-    edges = runs.where(touches_start | touches_end).select(
-        "username", "day", touches_start.alias("is_head"), touches_end.alias("is_tail"),
-        "first", "last", "failures",
+    # A day with an accepted attempt closes the segment running into it (with
+    # its head run) and opens a new one (with its tail run); a wholly rejected
+    # day passes its segment through.
+    before = Window.partitionBy("username").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = days.select(
+        "username", "day",
+        F.coalesce(F.sum((F.col("ok_total") > 0).cast("int")).over(before), F.lit(0)).alias("breaks_before"),
+    )
+    pieces = runs.where(touches_start | touches_end).join(marks, ["username", "day"])
+    segment = F.when((F.col("ok_total") == 0) | touches_start, F.col("breaks_before")).otherwise(
+        F.col("breaks_before") + 1
     )
-    per_day = days.join(edges, ["username", "day"], "left")
-    # A day that is not wholly rejected closes the segment running into it (with
-    # its head) and opens a new one (with its tail).
-    order = Window.partitionBy("username").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    breaks_before = F.coalesce(F.sum(1 - F.col("all_rej")).over(order), F.lit(0))
-    day_marks = days.select("username", "day", "all_rej", breaks_before.alias("breaks_before"))
-    pieces = per_day.join(day_marks.drop("all_rej"), ["username", "day"]).where(F.col("failures").isNotNull())
-    segment = F.when(
-        (F.col("all_rej") == 1) | F.col("is_head"), F.col("breaks_before")
-    ).otherwise(F.col("breaks_before") + 1)
     stitched = (
-        pieces.select("username", segment.alias("segment"), "first", "last", "failures")
-        .groupBy("username", "segment")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("failures").alias("failures"),
-        )
+        pieces.groupBy("username", segment.alias("segment"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("failures").alias("failures"))
         .select(
             "username", F.col("first.attempted_at").alias("first_attempt_at"),
             F.col("last.attempted_at").alias("last_attempt_at"), "failures",
@@ -208,10 +208,15 @@ def failed_streaks(classified: DataFrame, min_length: int = 5) -> DataFrame:
 
 
 def top_usernames(attempts: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` usernames with most distinct attempts and their share of all attempts."""
-    distinct = distinct_attempts(attempts)
-    total = distinct.agg(F.count(F.lit(1)).alias("n"))
-    counts = distinct.where(F.col("username").isNotNull()).groupBy("username").agg(F.count(F.lit(1)).alias("attempts"))
+    """The ``k`` usernames with most distinct attempts and their share of all attempts.
+
+    Counts are grouped with NULL usernames as a group of their own, so the
+    total is a sum over the same small aggregate rather than a second scan.
+    """
+    distinct = distinct_attempts(attempts, ["attempt_id", "username"])
+    per_name = distinct.groupBy("username").agg(F.count(F.lit(1)).alias("attempts"))
+    total = per_name.agg(F.sum("attempts").alias("n"))
+    counts = per_name.where(F.col("username").isNotNull())
     top = counts.orderBy(F.col("attempts").desc(), F.col("username").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("attempts").desc(), F.col("username").asc()))
     return top.select(
@@ -232,7 +237,7 @@ def late_attempts(attempts: DataFrame, late_after_seconds: int = 600) -> DataFra
     """Per UTC day of attempt: attempts, late arrivals and the greatest delay in seconds."""
     delay_us = F.unix_micros("received_at") - F.unix_micros("attempted_at")
     return (
-        distinct_attempts(attempts)
+        distinct_attempts(attempts, ["attempt_id", "attempted_at", "received_at"])
         .groupBy(utc_day("attempted_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("attempts"),
@@ -250,10 +255,13 @@ def risk_scores(classified: DataFrame) -> DataFrame:
     (bursts of guessing), how rare the attempt's UTC hour of day is for the
     username, and whether the attempt itself was rejected.
     """
-    base = classified.select(
-        "attempt_id", "username", "attempted_at", "outcome",
-        utc_floor("attempted_at", 600).alias("slot"),
-        F.floor(F.unix_seconds("attempted_at") % 86400 / 3600).cast("int").alias("hour_of_day"),
+    base = materialize(
+        classified.select(
+            "attempt_id", "username", "attempted_at", "outcome",
+            utc_floor("attempted_at", 600).alias("slot"),
+            F.floor(F.unix_seconds("attempted_at") % 86400 / 3600).cast("int").alias("hour_of_day"),
+        ),
+        "login-risk-base",
     )
     burst = (
         base.where(F.col("outcome") == REJECTED)

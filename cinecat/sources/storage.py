@@ -46,3 +46,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def materialize(df, label: str):
+    """Write an intermediate result once as Parquet under the shared checkpoint
+    folder and read it back.
+
+    Used where a plan reads the same intermediate in several branches: the
+    branches then scan the written table instead of each recomputing it, and
+    the lineage is cut so a lost executor does not replay the upstream work.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, label)
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
