@@ -6,6 +6,8 @@ frequencies -> IDF -> multinomial naive Bayes), and every row with a
 description is labelled. Training and scoring are distributed Spark ML stages.
 """
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
@@ -65,12 +67,29 @@ def majority_share(rows: DataFrame) -> DataFrame:
     return counts.agg((F.max("n") / F.sum("n")).alias("majority_share"))
 
 
+LOG = logging.getLogger("cinecat.models")
+
+
 def genre_model(catalog: DataFrame) -> DataFrame:
     rows = labelled(catalog)
     model = train(rows)
     return predict(model, rows)
 
 
-def genre_from_description_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on non-holdout rows and label every catalog row that has a description."""
-    return genre_model(read_table(spark, tables_dir, "catalog")).select("ID", "predicted_genre", "in_holdout")
+def genre_from_description_model_job(
+    spark: SparkSession, tables_dir: str, metrics_dir: str | None = None
+) -> DataFrame:
+    """Train on non-holdout rows, label every catalog row that has a description,
+    and report the holdout accuracy next to the majority-label share.
+
+    The report is logged and, with ``metrics_dir``, written there as JSON.
+    """
+    rows = labelled(read_table(spark, tables_dir, "catalog"))
+    predictions = predict(train(rows), rows)
+    accuracy = holdout_accuracy(predictions).first()["accuracy"]
+    share = majority_share(rows).first()["majority_share"]
+    LOG.info("genre model: holdout accuracy %s, majority share %s", accuracy, share)
+    if metrics_dir:
+        report = spark.createDataFrame([(accuracy, share)], "holdout_accuracy double, majority_share double")
+        report.coalesce(1).write.mode("overwrite").json(metrics_dir)
+    return predictions.select("ID", "predicted_genre", "in_holdout")
