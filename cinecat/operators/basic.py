@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinecat.functions.numbers import percent_half_up
+from cinecat.functions.numbers import percent_half_up, year_as_int
 from cinecat.functions.text import as_column, preview_cell
 
 
@@ -25,6 +25,11 @@ def greater_than(col, value) -> Column:
     return as_column(col) > F.lit(str(value))
 
 
+def equals_int(col, n: int) -> Column:
+    """A text column compared with an integer: ' 2020' and '2020.0' equal 2020; other texts never match."""
+    return year_as_int(col) == F.lit(int(n))
+
+
 def in_range(col, low, high) -> Column:
     """Inclusive text range; reversed bounds match nothing."""
     return as_column(col).between(F.lit(str(low)), F.lit(str(high)))
@@ -40,6 +45,15 @@ def count_rows(df: DataFrame, column: str | None = None, name: str = "count") ->
     return df.agg(F.count(F.col(column) if column else F.lit(1)).alias(name))
 
 
+def scalar_ratio(numerator: DataFrame, denominator: DataFrame, name: str = "ratio") -> DataFrame:
+    """One row dividing two one-row, one-column results; NULL when the denominator is 0.
+
+    Both sides become scalar subqueries of a single projection, so no join is planned.
+    """
+    spark = numerator.sparkSession
+    return spark.range(1).select(F.try_divide(numerator.scalar(), denominator.scalar()).alias(name))
+
+
 def sort_desc(df: DataFrame, by: str, *ties: str) -> DataFrame:
     """Global order: ``by`` descending, then the tie columns ascending with NULL last."""
     return df.orderBy(F.col(by).desc(), *[F.col(t).asc_nulls_last() for t in ties])

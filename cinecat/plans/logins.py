@@ -105,6 +105,11 @@ def login_classification(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
     return classify(attempts, accounts, agree_on_name=True).select("attempt_id", "username", "name", "outcome")
 
 
+def classify_attempts(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """attempt_id, username, name and outcome ('User', 'Admin' or 'Rejected') per attempt row."""
+    return login_classification(attempts, accounts)
+
+
 def outcomes_per_user(classified: DataFrame) -> DataFrame:
     """Per typed username: attempts, accepted and rejected."""
     rejected = F.col("outcome") == REJECTED

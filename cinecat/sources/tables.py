@@ -63,6 +63,18 @@ def load_table(df: DataFrame, name: str, schema=TITLE_SCHEMA) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def load_file(spark: SparkSession, path: str, name: str, quoted: bool = True) -> DataFrame:
+    """Append a delivered file to a table (created if missing) and read the table by name.
+
+    ``quoted=True`` parses CSV with a header and quotes; ``quoted=False`` reads
+    positional comma-delimited text where every line, the header included, is a row.
+    """
+    from cinecat.sources.csv import read_csv, read_delimited
+
+    rows = read_csv(spark, path) if quoted else read_delimited(spark, path)
+    return load_table(rows, name)
+
+
 def query_view(df: DataFrame, name: str, sql: str, args=None) -> DataFrame:
     """Register ``df`` as a session view and run parameterized SQL over it.
 

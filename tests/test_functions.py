@@ -135,3 +135,25 @@ def test_preview_and_titles(spark):
     df = spark.createDataFrame([("Wildcard and apostrophe",), (None,), (decomposed,)], "t string")
     assert [r[0] for r in df.select(preview_cell("t")).collect()] == ["Wildcard and apos...", "NULL", decomposed]
     assert df.select(normalize_title("t")).collect()[2][0] == "caf\u00e9 noir"
+
+
+def test_equals_int_and_scalar_ratio(spark, df):
+    from pyspark.sql import functions as F
+
+    from cinecat.operators.basic import equals_int, scalar_ratio
+
+    assert ids(df.where(equals_int("release_year", 2020))) == ["s1", "s2", "s3", "s5", "s8"]
+    drama = df.where(F.col("Genre").contains("Drama"))
+    ratio = scalar_ratio(drama.agg(F.count("Title")), df.agg(F.count(F.lit(1))))
+    assert ratio.first()[0] == 6 / 10
+    assert scalar_ratio(df.agg(F.count(F.lit(1))), df.where("1 = 0").agg(F.count(F.lit(1)))).first()[0] is None
+
+
+def test_load_file_quoted_and_positional(spark, edge):
+    import uuid
+
+    from cinecat.sources.tables import load_file
+
+    quoted = load_file(spark, edge, f"cinecat_test.q_{uuid.uuid4().hex[:6]}")
+    positional = load_file(spark, edge, f"cinecat_test.p_{uuid.uuid4().hex[:6]}", quoted=False)
+    assert quoted.count() == 10 and positional.count() == 11
