@@ -150,18 +150,24 @@ def top_rated_per_genre(df: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-rated distinct rows of every genre member.
 
     Ties break by ID, then Title, then the remaining columns, ascending with
-    NULL last. Each task keeps only its own top ``k`` per genre before the
-    shuffle, so the most common genre costs no more than the rarest.
+    NULL last. That order covers every column, so distinct rows never tie and
+    exact copies share a dense rank: keeping dense ranks 1..k per genre (which
+    Spark applies in every task before the shuffle) and then dropping copies
+    gives the top ``k`` distinct rows without shuffling the whole catalog.
     """
-    rows = df.distinct().select(
+    rows = df.select(
         "*", F.explode(split_members("Genre")).alias("_member"), rating_number("Rating").alias("_score")
     ).where(F.col("_score").isNotNull())
     rest = [c for c in TITLE_COLUMNS if c not in ("ID", "Title")]
     order = [F.col("_score").desc(), F.col("ID").asc_nulls_last(), F.col("Title").asc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in rest
     ]
-    ranked = top_k_per_group(rows, "_member", order, k)
-    return ranked.select(F.col("_member").alias("genre"), F.col("rank").cast("int").alias("rank"), "ID", "Title", F.col("_score").alias("rating"))
+    ranked = rows.withColumn("_rank", F.dense_rank().over(Window.partitionBy("_member").orderBy(*order)))
+    candidates = ranked.where(F.col("_rank") <= k).drop("_rank").distinct()
+    top = top_k_per_group(candidates, "_member", order, k)
+    return top.select(
+        F.col("_member").alias("genre"), F.col("rank").cast("int").alias("rank"), "ID", "Title", F.col("_score").alias("rating")
+    )
 
 
 # ---------------------------------------------------------------- jobs

@@ -52,7 +52,8 @@ def rated_above(df: DataFrame, rating, compare: str = "text") -> DataFrame:
     if compare == "text":
         cond = greater_than("Rating", rating)
     elif compare == "numeric":
-        cond = rating_number("Rating") > F.lit(float(rating))
+        # The NULL test is redundant for the result but lets the scan skip row groups.
+        cond = F.col("Rating").isNotNull() & (rating_number("Rating") > F.lit(float(rating)))
     else:
         raise ValueError("compare must be 'text' or 'numeric'")
     return df.where(cond).select(*RATED_COLUMNS)
