@@ -10,27 +10,22 @@ from pyspark.sql import functions as F
 
 from cinecat.functions.text import as_column
 
-
-def _hex_value(hex_digest: Column, pos: int) -> Column:
-    """Value 0..15 of the lower-case hex digit at 1-based ``pos``.
-
-    '0'..'9' are code points 48..57 and 'a'..'f' 97..102, so the value is the
-    low four bits plus 9 for letters (bit 6 set): branch-free arithmetic.
-    """
-    code = F.ascii(F.substring(hex_digest, pos, 1))
-    return code.bitwiseAND(15) + F.shiftright(code, 6) * 9
-
-
-def _signed_byte(hex_digest: Column, index: int) -> Column:
-    unsigned = _hex_value(hex_digest, 2 * index + 1) * 16 + _hex_value(hex_digest, 2 * index + 2)
-    return (unsigned - F.shiftright(unsigned, 7) * 256).cast("string")
+# The 32 hex digits of the digest are read as three integers that fit in a
+# long: digits 1-14 (7 bytes), 15-28 (7 bytes) and 29-32 (2 bytes).
+HEX_GROUPS = [(1, 7), (15, 7), (29, 2)]
 
 
 def signed_md5(col) -> Column:
     """Digest a string column; NULL stays NULL.
 
-    Built from plain arithmetic over the hex digest, so the whole digest stays
-    inside generated code with no per-byte base conversion.
+    Each byte is a shift and mask of one of three parsed integers, made signed
+    by ((b + 128) & 255) - 128: small generated code, no per-byte parsing.
     """
     hex_digest = F.md5(F.encode(as_column(col), "UTF-8"))
-    return F.concat(*[_signed_byte(hex_digest, i) for i in range(16)])
+    parts = []
+    for start, nbytes in HEX_GROUPS:
+        value = F.conv(F.substring(hex_digest, start, 2 * nbytes), 16, 10).cast("long")
+        for j in range(nbytes):
+            byte = F.shiftright(value, 8 * (nbytes - 1 - j))
+            parts.append(((byte + 128).bitwiseAND(255) - 128).cast("string"))
+    return F.concat(*parts)
