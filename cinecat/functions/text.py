@@ -48,12 +48,16 @@ def split_members(col, separators: str = ",|", drop=()) -> Column:
     """Split a list-valued text at any of the separator characters.
 
     Pieces are trimmed, empty pieces and the texts in ``drop`` are removed and a
-    piece repeated within one value is kept once. NULL gives NULL.
+    piece repeated within one value is kept once, in first-seen order. NULL
+    gives NULL. The separator pattern absorbs the white space around each
+    separator, so no per-element lambda is needed.
     """
-    pattern = "[" + "".join("\\" + s if s in "|\\^]-[" else s for s in separators) + "]"
-    pieces = F.transform(F.split(as_column(col), pattern, -1), lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
-    dropped = [""] + list(drop)
-    return F.array_distinct(F.filter(pieces, lambda p: ~p.isin(*dropped)))
+    cls = "[" + "".join("\\" + s if s in "|\\^]-[" else s for s in separators) + "]"
+    body = F.regexp_replace(as_column(col), r"^\s+|\s+$", "")
+    pieces = F.split(body, r"\s*" + cls + r"\s*", -1)
+    for text in [""] + list(drop):
+        pieces = F.array_remove(pieces, text)
+    return F.array_distinct(pieces)
 
 
 def nfc(col) -> Column:

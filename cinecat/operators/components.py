@@ -10,7 +10,7 @@ so a node with a huge neighbourhood costs linear work.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinecat.sources.storage import checkpoint_root
+from cinecat.sources.storage import materialize
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -40,24 +40,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(out)
 
 
+def _fingerprint(edges: DataFrame):
+    """Edge count and the sum of 64-bit edge hashes: equal sets have equal fingerprints."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], row["h"]
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each node with the smallest node of its component.
 
     ``edges`` has string columns ``u, v``; self-loops (u == v) add lone nodes.
-    Returns ``node, component``. Lineage is cut every round by checkpointing to
-    the session's shared checkpoint folder, so a lost executor recomputes one
-    round, not the whole history.
+    Returns ``node, component``. Every round is written as a Parquet table
+    under the session's shared checkpoint folder, so lineage stays one round
+    long and a lost executor recomputes at most one round. A round is compared
+    with the one before by a cheap fingerprint, and exactly only when the
+    fingerprints agree.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    edges = materialize(edges.select("u", "v"), "components-edges")
     nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
-    current = _canonical(edges).checkpoint()
+    current = materialize(_canonical(edges), "components-round")
+    mark = _fingerprint(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        # Converged when a round changes no edge.
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt = materialize(_small_star(_large_star(current)), "components-round")
+        nxt_mark = _fingerprint(nxt)
+        unchanged = (
+            nxt_mark == mark
+            and nxt.exceptAll(current).limit(1).count() == 0
+            and current.exceptAll(nxt).limit(1).count() == 0
+        )
+        current, mark = nxt, nxt_mark
+        if unchanged:
             break
     # After convergence every edge is (component minimum, member).
     labels = current.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("component"))
