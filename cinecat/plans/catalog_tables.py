@@ -5,7 +5,6 @@ year-partitioned columnar copy."""
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinecat.functions.numbers import year_as_int
@@ -77,8 +76,3 @@ def catalog_partitioned_write_job(spark: SparkSession, tables_dir: str, out_dir:
     """Write the catalog partitioned by integer release year and read it back."""
     out_dir = out_dir or new_folder(spark, "catalog-by-year")
     return write_by_year(read_table(spark, tables_dir, "catalog"), out_dir)
-
-
-def with_file_name(df: DataFrame) -> DataFrame:
-    """Add the source file's base name as ``file_name``."""
-    return df.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))

@@ -70,12 +70,6 @@ def majority_share(rows: DataFrame) -> DataFrame:
 LOG = logging.getLogger("cinecat.models")
 
 
-def genre_model(catalog: DataFrame) -> DataFrame:
-    rows = labelled(catalog)
-    model = train(rows)
-    return predict(model, rows)
-
-
 def genre_from_description_model_job(
     spark: SparkSession, tables_dir: str, metrics_dir: str | None = None
 ) -> DataFrame:

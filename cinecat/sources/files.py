@@ -1,7 +1,6 @@
 """JSON-lines exports and partitioned Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -10,11 +9,6 @@ def export_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("encoding", "UTF-8").json(path)
 
 
-def export_json_ordered(df: DataFrame, path: str) -> None:
-    """Write an ordered result as JSON lines; part files follow the order of the rows."""
-    df.write.mode("overwrite").option("encoding", "UTF-8").json(path)
-
-
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON lines back with an explicit schema; an absent key gives NULL."""
     return spark.read.schema(schema).json(path)
@@ -32,7 +26,3 @@ def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet table with an explicit schema (partition column last)."""
     return spark.read.schema(schema).parquet(path)
-
-
-def with_literal(df: DataFrame, **values) -> DataFrame:
-    return df.select("*", *[F.lit(v).alias(k) for k, v in values.items()])

@@ -7,7 +7,6 @@ streams add (``appended``) or the change requests they log (``changes``);
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinecat.plans.accounts import replay_changes, signup_rows
 from cinecat.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, PASSWORD_CHANGE_SCHEMA, SIGNUP_SCHEMA

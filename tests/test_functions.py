@@ -1,6 +1,5 @@
 """Column functions and the listing queries on a small hand-made CSV."""
 
-import os
 
 import pytest
 
@@ -157,3 +156,43 @@ def test_load_file_quoted_and_positional(spark, edge):
     quoted = load_file(spark, edge, f"cinecat_test.q_{uuid.uuid4().hex[:6]}")
     positional = load_file(spark, edge, f"cinecat_test.p_{uuid.uuid4().hex[:6]}", quoted=False)
     assert quoted.count() == 10 and positional.count() == 11
+
+
+def test_basic_operators(spark, df):
+    from cinecat.operators.basic import count_by, count_rows, filter_equal, project, sort_desc
+
+    assert project(df, "ID", name="Title").columns == ["ID", "name"]
+    assert ids(filter_equal(df, Type="TV Show")) == ["s3", "s9"]
+    by_type = {r["Type"]: r["n"] for r in count_by(df, "Type", name="n").collect()}
+    assert by_type == {"Movie": 8, "TV Show": 2}
+    assert count_rows(df).first()[0] == 10 and count_rows(df, "Title").first()[0] == 9
+    assert count_rows(df.where("1 = 0")).first()[0] == 0
+    ordered = [r["Type"] for r in sort_desc(count_by(df, "Type"), "count", "Type").collect()]
+    assert ordered == ["Movie", "TV Show"]
+
+
+def test_digest_column_and_classification(spark):
+    from cinecat.plans.accounts import digest_column
+    from cinecat.plans.logins import classify_attempts
+
+    # Made-up accounts and attempts for the test.
+    accounts = digest_column(
+        spark.createDataFrame(
+            [("Ann", "User", "ann", "pw1"), ("Bo", "Admin", "bo", "pw2"), ("Cy", "Guest", "cy", "pw3"),
+             ("Di", "User", "di", "pw4"), ("Di2", "User", "di", "pw4")],
+            "name string, type string, username string, secret string",
+        ),
+        "secret",
+        "password",
+    ).drop("secret")
+    attempts = spark.createDataFrame(
+        [(1, "ann", "pw1"), (2, "ann", "bad"), (3, "bo", "pw2"), (4, "cy", "pw3"), (5, "Ann", "pw1"),
+         (6, None, "pw1"), (7, "ann", None), (8, "di", "pw4"), (1, "ann", "pw1")],
+        "attempt_id long, username string, secret string",
+    )
+    got = sorted(tuple(r) for r in classify_attempts(attempts, accounts).collect())
+    assert got == [
+        (1, "ann", "Ann", "User"), (1, "ann", "Ann", "User"), (2, "ann", None, "Rejected"),
+        (3, "bo", "Bo", "Admin"), (4, "cy", None, "Rejected"), (5, "Ann", None, "Rejected"),
+        (6, None, None, "Rejected"), (7, "ann", None, "Rejected"), (8, "di", None, "Rejected"),
+    ]
