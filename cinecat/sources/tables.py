@@ -1,13 +1,29 @@
 """Managed catalog tables: namespaces, create, drop, load, refresh and named views."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinecat.schema import TITLE_SCHEMA
 
 
-def create_schema(spark: SparkSession, name: str) -> None:
-    """Create a namespace if it is missing."""
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", args={"name": name})
+def create_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a namespace if it is missing.
+
+    A new namespace gets a fresh folder under the warehouse unless ``location``
+    is given. With a session-scoped catalog, folders of tables from earlier
+    sessions may still be in the warehouse; a fresh namespace folder means the
+    managed tables created now never collide with them.
+    """
+    if spark.catalog.databaseExists(name):
+        return
+    if location is None:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        location = f"{warehouse}/{name}-{uuid.uuid4().hex[:12]}.db"
+    spark.sql(
+        "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
+        args={"name": name, "location": location},
+    )
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -68,3 +68,15 @@ def test_plans_push_filters_and_prune_columns(spark, data_root):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     counts = titles.releases_per_year(titles.catalog(spark, path))
     assert "ReadSchema: struct<release_year:string>" in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_refresh_ignores_leftover_folders_of_earlier_sessions(spark, catalog):
+    # A folder left by an earlier session's table, unknown to this session's catalog.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "")
+    leftover = os.path.join(warehouse, "leftover_ns.db", "catalog")
+    os.makedirs(leftover, exist_ok=True)
+    with open(os.path.join(leftover, "part-00000.txt"), "w") as f:
+        f.write("stale")
+    got = tables.refresh_table(catalog, "leftover_ns.catalog")
+    assert_same(spark_rows(got), spark_rows(catalog))
+    assert os.path.exists(os.path.join(leftover, "part-00000.txt"))
