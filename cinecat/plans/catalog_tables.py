@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cinecat.functions.numbers import year_as_int
+from cinecat.plans.reference_sql import year_int
 from cinecat.schema import TITLE_COLUMNS, TITLE_SCHEMA
 from cinecat.sources import files, tables
 from cinecat.sources.csv import read_csv, read_delimited
@@ -76,3 +77,11 @@ def catalog_partitioned_write_job(spark: SparkSession, tables_dir: str, out_dir:
     """Write the catalog partitioned by integer release year and read it back."""
     out_dir = out_dir or new_folder(spark, "catalog-by-year")
     return write_by_year(read_table(spark, tables_dir, "catalog"), out_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CATALOG_TABLE_REFRESH_SQL = "SELECT * FROM catalog"
+CATALOG_APPEND_LOAD_SQL = "SELECT * FROM catalog UNION ALL SELECT * FROM catalog"
+CATALOG_JSON_EXPORT_SQL = "SELECT * FROM catalog"
+CATALOG_PARTITIONED_WRITE_SQL = f"SELECT *, {year_int('release_year')} AS year_part FROM catalog"
