@@ -19,18 +19,16 @@ def daily_distinct_users(attempts: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 
 def distinct_directors_per_year(catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct credited directors per trimmed release_year text."""
+    """Estimated distinct credited directors per trimmed release_year text.
+
+    ``explode_outer`` keeps a year whose rows credit nobody (its estimate is 0),
+    so one scan and one aggregate cover every year.
+    """
     credits = catalog.select(
-        trim_spaces("release_year").alias("release_year"), F.explode(split_members("Director", ",")).alias("director")
+        trim_spaces("release_year").alias("release_year"),
+        F.explode_outer(split_members("Director", ",")).alias("director"),
     ).where(F.col("release_year").isNotNull())
-    rows = catalog.select(trim_spaces("release_year").alias("release_year")).where(F.col("release_year").isNotNull())
-    estimates = credits.groupBy("release_year").agg(F.approx_count_distinct("director", rsd).alias("directors"))
-    # Years whose rows credit nobody still get a row, with 0.
-    return (
-        rows.distinct()
-        .join(estimates, "release_year", "left")
-        .select("release_year", F.coalesce(F.col("directors"), F.lit(0)).cast("long").alias("directors"))
-    )
+    return credits.groupBy("release_year").agg(F.approx_count_distinct("director", rsd).alias("directors"))
 
 
 def rating_quantiles_by_genre(catalog: DataFrame, accuracy: int = 10000) -> DataFrame:
