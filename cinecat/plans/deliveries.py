@@ -86,6 +86,42 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return distinct.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def file_report(catalog: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per delivered file: when it landed, its data lines, malformed
+    lines, records with an ID, distinct IDs, and how many of those IDs are new
+    to the catalog or already in it."""
+    distinct = lines.dropDuplicates(["file_name", "line_no"])
+    landed = distinct.groupBy("file_name").agg(
+        F.max("delivered_at").alias("delivered_at"),
+        F.count(F.when(F.col("line_no") > 1, 1)).alias("data_lines"),
+    )
+    malformed = quarantine_lines(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("malformed_lines"))
+    known = catalog.select("ID").where(F.col("ID").isNotNull()).distinct().select("ID", F.lit(True).alias("known"))
+    recs = records_with_id(lines).select("file_name", "ID")
+    per_file_ids = recs.groupBy("file_name", "ID").agg(F.count(F.lit(1)).alias("records")).join(known, "ID", "left")
+    ids = per_file_ids.groupBy("file_name").agg(
+        F.sum("records").alias("records_with_id"),
+        F.count(F.lit(1)).alias("distinct_ids"),
+        F.count(F.when(F.col("known").isNull(), 1)).alias("new_ids"),
+        F.count(F.when(F.col("known"), 1)).alias("existing_ids"),
+    )
+    zero = F.lit(0).cast("long")
+    return (
+        landed.join(malformed, "file_name", "left")
+        .join(ids, "file_name", "left")
+        .select(
+            "file_name",
+            "delivered_at",
+            "data_lines",
+            F.coalesce("malformed_lines", zero).alias("malformed_lines"),
+            F.coalesce("records_with_id", zero).alias("records_with_id"),
+            F.coalesce("distinct_ids", zero).alias("distinct_ids"),
+            F.coalesce("new_ids", zero).alias("new_ids"),
+            F.coalesce("existing_ids", zero).alias("existing_ids"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -127,3 +163,8 @@ def catalog_file_quarantine_job(spark: SparkSession, tables_dir: str, out_dir: s
     out_dir = out_dir or new_folder(spark, "catalog-line-quarantine")
     quarantine_lines(read_table(spark, tables_dir, "catalog_lines")).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def delivery_file_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: data lines, malformed lines, records, and new versus known IDs."""
+    return file_report(*_inputs(spark, tables_dir))

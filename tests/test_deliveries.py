@@ -130,3 +130,37 @@ def test_quarantine_matches_python(tables):
         if reason:
             expected.append((r.file_name, r.line_no, reason))
     assert_same(spark_rows(deliveries.quarantine_lines(lines)), normalized(expected))
+
+
+def test_file_report_matches_python(tables):
+    lines, catalog, pdf, cat = tables
+    from collections import Counter
+
+    known = {i for i in cat["ID"] if isinstance(i, str)}
+    distinct = pdf.drop_duplicates(["file_name", "line_no"])
+    quarantined = Counter()
+    for r in distinct.itertuples():
+        body = r.line[:-1] if r.line.endswith("\r") else r.line
+        if r.line_no == 1:
+            bad = body.lstrip("\ufeff") != TITLE_HEADER
+        elif body == "":
+            bad = True
+        else:
+            fields = _py_fields(r.line)
+            bad = len(fields) != 12 or fields[0] == ""
+        quarantined[r.file_name] += bad
+    recs = [r for r in _py_records(pdf) if r["ID"] is not None]
+    expected = []
+    for name, group in distinct.groupby("file_name"):
+        ids = Counter(r["ID"] for r in recs if r["file_name"] == name)
+        expected.append((
+            name,
+            group["delivered_at"].max().to_pydatetime().replace(tzinfo=None),
+            int((group["line_no"] > 1).sum()),
+            quarantined[name],
+            sum(ids.values()),
+            len(ids),
+            sum(1 for i in ids if i not in known),
+            sum(1 for i in ids if i in known),
+        ))
+    assert_same(spark_rows(deliveries.file_report(catalog, lines)), normalized(expected))
