@@ -62,3 +62,11 @@ def run_password_changes(spark: SparkSession, source_dir: str, root: str, checkp
     """
     run_available(file_sink(change_stream(spark, source_dir), f"{root}/changes", checkpoint_dir))
     return read_account_table(spark, root)
+
+
+def compact(spark: SparkSession, root: str, new_root: str) -> DataFrame:
+    """Fold the logged changes and appended rows of an account table into a new
+    base snapshot at ``new_root`` (a scheduled batch step); streams then continue
+    against ``new_root`` with fresh checkpoints."""
+    create_account_table(read_account_table(spark, root), new_root)
+    return read_account_table(spark, new_root)
