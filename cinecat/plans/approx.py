@@ -1,5 +1,5 @@
-"""Approximate aggregates: distinct counts by HyperLogLog++, quantiles by
-Greenwald-Khanna summaries, and frequent usernames. Each keeps a fixed-size
+"""Approximate aggregates: distinct counts by HyperLogLog sketches, quantiles
+by Greenwald-Khanna summaries, and frequent usernames. Each keeps a bounded
 sketch per group, merged map-side, so no group's values are gathered."""
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,25 @@ from cinecat.plans.logins import utc_day
 from cinecat.sources.storage import read_table
 
 
-def daily_distinct_users(attempts: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct typed usernames per UTC day (relative standard deviation ``rsd``)."""
+def distinct_estimate(col: str, lg_k: int = 16):
+    """Estimated number of distinct non-NULL values of ``col`` in a group.
+
+    A DataSketches HLL sketch with 2^lg_k buckets: relative standard error about
+    1.04 / 2^(lg_k/2) (0.4% for 16), exact while a group holds few values. The
+    sketch is one binary value per group, cheap to merge across tasks. A group
+    with no values estimates 0.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0).cast("long"))
+
+
+def daily_distinct_users(attempts: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct typed usernames per UTC day."""
     return attempts.groupBy(utc_day("attempted_at").alias("day")).agg(
-        F.approx_count_distinct("username", rsd).alias("users")
+        distinct_estimate("username", lg_k).alias("users")
     )
 
 
-def distinct_directors_per_year(catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_directors_per_year(catalog: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct credited directors per trimmed release_year text.
 
     ``explode_outer`` keeps a year whose rows credit nobody (its estimate is 0),
@@ -28,7 +39,7 @@ def distinct_directors_per_year(catalog: DataFrame, rsd: float = 0.01) -> DataFr
         trim_spaces("release_year").alias("release_year"),
         F.explode_outer(split_members("Director", ",")).alias("director"),
     ).where(F.col("release_year").isNotNull())
-    return credits.groupBy("release_year").agg(F.approx_count_distinct("director", rsd).alias("directors"))
+    return credits.groupBy("release_year").agg(distinct_estimate("director", lg_k).alias("directors"))
 
 
 def rating_quantiles_by_genre(catalog: DataFrame, accuracy: int = 10000) -> DataFrame:
