@@ -38,12 +38,45 @@ def read_delimited(
     Every line gives a row, the header and blank lines included. Field k fills
     column k; fields beyond the columns are dropped, columns with no field are
     NULL, an empty field stays '' and a field equal to ``null_text`` is NULL.
-    Only '\\n' ends a line, so a carriage return stays in the last field.
+    Only '\\n' ends a line, so a carriage return stays in the last field, and
+    text is kept byte for byte, including a byte-order mark starting a file.
     """
-    lines = spark.read.option("lineSep", "\n").option("encoding", "UTF-8").text(path)
+    lines = exact_lines(spark, path)
     return split_positional(lines.value, columns, sep, null_text, lines)
 
 
+def exact_lines(spark: SparkSession, path) -> DataFrame:
+    """Lines of text files split only at '\\n', with a leading byte-order mark kept.
+
+    The line reader drops a mark at the start of a file. A file whose size
+    exceeds the bytes of its lines and newlines by two or three had one, and it
+    is put back on the file's first line: the earliest row read from the split
+    that starts the file. Files stay splittable; the check is one small
+    aggregate per file.
+    """
+    raw = (
+        spark.read.option("lineSep", "\n").option("encoding", "UTF-8").text(path)
+        .select(
+            "value",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_size").alias("_size"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_seq"),
+        )
+    )
+    per_file = raw.groupBy("_file").agg(
+        F.max("_size").alias("_size"),
+        F.sum(F.octet_length("value") + 1).alias("_bytes"),
+        F.min(F.when(F.col("_block") == 0, F.col("_seq"))).alias("_first"),
+    )
+    marked = per_file.where(F.col("_size") - F.col("_bytes") >= 2).select("_file", "_first")
+    joined = raw.join(marked, "_file", "left")
+    restored = F.when(F.col("_seq") == F.col("_first"), F.concat(F.lit("\ufeff"), F.col("value"))).otherwise(
+        F.col("value")
+    )
+    return joined.select(restored.alias("value"))
+
+
 def split_positional(value: Column, columns, sep: str, null_text: str, frame: DataFrame) -> DataFrame:
     fields = F.split(value, _regex_literal(sep), -1)
     return frame.select(

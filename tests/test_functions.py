@@ -196,3 +196,20 @@ def test_digest_column_and_classification(spark):
         (3, "bo", "Bo", "Admin"), (4, "cy", None, "Rejected"), (5, "Ann", None, "Rejected"),
         (6, None, None, "Rejected"), (7, "ann", None, "Rejected"), (8, "di", None, "Rejected"),
     ]
+
+
+def test_exact_lines_keep_a_leading_byte_order_mark_across_splits(spark, tmp_path):
+    from cinecat.sources.csv import exact_lines
+
+    lines = [f"row {i}," + "x" * 50 for i in range(3000)]
+    marked = tmp_path / "marked.csv"
+    marked.write_bytes(("\ufeff" + "\n".join(lines) + "\n").encode("utf-8"))
+    plain = tmp_path / "plain.csv"
+    plain.write_bytes("a\r\nb".encode("utf-8"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = [r.value for r in exact_lines(spark, [str(marked), str(plain)]).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(got) == sorted(["\ufeff" + lines[0]] + lines[1:] + ["a\r", "b"])
