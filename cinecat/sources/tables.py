@@ -36,16 +36,18 @@ def _namespace(name: str):
     return ".".join(parts[:-1]) if len(parts) > 1 else None
 
 
-def create_table(spark: SparkSession, name: str, schema=TITLE_SCHEMA, source: str = "parquet") -> None:
+def create_table(spark: SparkSession, name: str, schema=TITLE_SCHEMA, source: str = "parquet", **options) -> None:
     """Create a managed table of the given columns if it is missing.
 
-    Tables are Parquet by default: columnar, compressed and filterable at scan.
+    Tables are Parquet by default: columnar, compressed, filterable at scan,
+    and exact for NULL versus '' and surrounding spaces. ``source="csv"`` with
+    options such as ``sep`` gives a delimited-text table.
     """
     namespace = _namespace(name)
     if namespace:
         create_schema(spark, namespace)
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, source=source, schema=schema)
+        spark.catalog.createTable(name, source=source, schema=schema, **options)
 
 
 def append_rows(df: DataFrame, name: str) -> None:

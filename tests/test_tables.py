@@ -80,3 +80,17 @@ def test_refresh_ignores_leftover_folders_of_earlier_sessions(spark, catalog):
     got = tables.refresh_table(catalog, "leftover_ns.catalog")
     assert_same(spark_rows(got), spark_rows(catalog))
     assert os.path.exists(os.path.join(leftover, "part-00000.txt"))
+
+
+def test_delimited_text_table(spark, scratch):
+    from pyspark.sql import functions as F
+
+    name = f"cinecat_test.text_{uuid.uuid4().hex[:6]}"
+    tables.create_table(
+        spark, name, source="csv", sep="|", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    )
+    rows = spark.range(3).select(*[F.concat(F.lit(f" {c} "), F.col("id").cast("string")).alias(c) for c in tables.TITLE_SCHEMA.fieldNames()])
+    tables.append_rows(rows, name)
+    assert_same(spark_rows(spark.table(name)), spark_rows(rows))
+    files = [f for f in os.listdir(spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()[1].replace("file:", "")) if f.startswith("part-")]
+    assert files
