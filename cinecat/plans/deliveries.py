@@ -41,19 +41,27 @@ def upsert(catalog: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def delivery_changes(catalog: DataFrame, lines: DataFrame) -> DataFrame:
-    """'new', 'changed' or 'unchanged' for every delivered ID against the current catalog."""
+    """'new', 'changed' or 'unchanged' for every delivered ID against the current catalog.
+
+    Only catalog rows of delivered IDs matter: the catalog is inner-joined to
+    the delivered records (which Spark broadcasts when they are small, so the
+    catalog is not shuffled), each pair is compared column by column (NULL
+    equal to NULL), and the flags are folded per ID; repeated catalog rows do
+    not change a maximum, so the catalog needs no de-duplication.
+    """
     winners = latest_records(lines)
-    current = catalog.select(*TITLE_COLUMNS).distinct()
-    cur = current.select(*[F.col(c).alias(f"_c_{c}") for c in TITLE_COLUMNS])
-    joined = winners.join(cur, winners["ID"] == cur["_c_ID"], "left")
+    cur = catalog.select(*[F.col(c).alias(f"_c_{c}") for c in TITLE_COLUMNS])
     same = F.lit(True)
     for c in TITLE_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.col(f"_c_{c}"))
-    per_id = joined.groupBy("ID", "delivered_at").agg(
-        F.max(F.col("_c_ID").isNotNull()).alias("known"), F.max(same).alias("equal")
+    matched = (
+        winners.join(cur, winners["ID"] == cur["_c_ID"], "inner")
+        .groupBy(F.col("ID").alias("_m_ID"))
+        .agg(F.max(same).alias("equal"))
     )
-    change = F.when(~F.col("known"), "new").when(F.col("equal"), "unchanged").otherwise("changed")
-    return per_id.select("ID", change.alias("change"), "delivered_at")
+    flagged = winners.join(matched, winners["ID"] == matched["_m_ID"], "left")
+    change = F.when(F.col("_m_ID").isNull(), "new").when(F.col("equal"), "unchanged").otherwise("changed")
+    return flagged.select("ID", change.alias("change"), "delivered_at")
 
 
 def history(lines: DataFrame) -> DataFrame:
