@@ -83,7 +83,14 @@ def signup_conflicts(signups: DataFrame, accounts: DataFrame) -> DataFrame:
     """Requests whose username an account already has, or another request also asks for."""
     requests = signups.dropDuplicates(["signup_id"]).select("signup_id", "username")
     per_name = requests.groupBy("username").agg(F.count(F.lit(1)).alias("asks"))
-    existing = accounts.select("username").distinct().select("username", F.lit(True).alias("exists"))
+    # Only account usernames someone asks for matter: a semi-join against the
+    # requests (the small side) keeps the account table from being shuffled.
+    existing = (
+        accounts.select("username")
+        .join(per_name.select("username"), "username", "left_semi")
+        .distinct()
+        .select("username", F.lit(True).alias("exists"))
+    )
     joined = requests.join(per_name, "username").join(existing, "username", "left")
     conflict = F.when(F.col("exists"), "existing_account").when(F.col("asks") > 1, "repeated_request")
     return joined.select("signup_id", "username", conflict.alias("conflict")).where(F.col("conflict").isNotNull())
