@@ -40,7 +40,10 @@ def merge_signups(accounts: DataFrame, signups: DataFrame) -> DataFrame:
     Latest means greatest submitted_at, then greatest signup_id. Running it
     again with the result as ``accounts`` adds nothing.
     """
-    taken = accounts.select("username")
+    # Usernames both asked for and taken, found by a semi-join against the
+    # requests (the small side), so the account table is not shuffled.
+    asked = signups.select("username").distinct()
+    taken = accounts.select("username").join(asked, "username", "left_semi").distinct()
     fresh = signups.join(taken, "username", "left_anti")
     latest = fresh.groupBy("username").agg(
         F.max(F.struct("submitted_at", "signup_id", "name", "secret")).alias("w")
@@ -195,8 +198,13 @@ def audit_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
         .distinct()
         .select("change_id", F.lit(True).alias("applied"))
     )
-    known = accounts.select("username").distinct().select("username", F.lit(True).alias("known"))
     requests = changes.dropDuplicates(["change_id"]).select("change_id", "username", "requested_at", "new_secret")
+    known = (
+        accounts.select("username")
+        .join(requests.select("username"), "username", "left_semi")
+        .distinct()
+        .select("username", F.lit(True).alias("known"))
+    )
     joined = requests.join(known, "username", "left").join(applied, "change_id", "left")
     outcome = (
         F.when(F.col("known").isNull(), "unknown_user")
