@@ -122,13 +122,14 @@ def delivered_records(lines: DataFrame) -> DataFrame:
 
     ``lines`` holds ``file_name, delivered_at, line_no, line``. Repeated
     ``(file_name, line_no)`` lines are one line; line 1 of each file is its
-    header; blank lines are skipped. Returns the twelve columns plus
+    header; blank lines (nothing but white space) are skipped, as the CSV file
+    reader does. Returns the twelve columns plus
     ``file_name, delivered_at, line_no``.
     """
     body = (
         lines.where(F.col("line_no") > 1)
         .dropDuplicates(["file_name", "line_no"])
-        .where(F.trim(strip_line_end(F.col("line"))) != "")
+        .where(~F.col("line").rlike(r"^\s*$"))
     )
     rec = parse_csv_line(F.col("line"))
     return body.select(*[rec[c].alias(c) for c in TITLE_COLUMNS], "file_name", "delivered_at", "line_no")
