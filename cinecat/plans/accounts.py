@@ -219,7 +219,7 @@ def audit_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 

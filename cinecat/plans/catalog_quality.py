@@ -90,7 +90,7 @@ def catalog_validation_quarantine_job(spark: SparkSession, tables_dir: str, out_
     """
     out_dir = out_dir or new_folder(spark, "catalog-validation")
     checked = validate(_catalog(spark, tables_dir))
-    checked.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    checked.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     back = spark.read.schema(VALIDATED_SCHEMA).parquet(out_dir)
     return back.select(*TITLE_COLUMNS, "status", "reason")
 

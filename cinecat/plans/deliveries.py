@@ -140,7 +140,7 @@ def _inputs(spark, tables_dir):
 def catalog_delivery_upsert_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge delivered files into the catalog; writes the merged catalog table."""
     out_dir = out_dir or new_folder(spark, "catalog-upserted")
-    upsert(*_inputs(spark, tables_dir)).write.mode("overwrite").parquet(out_dir)
+    upsert(*_inputs(spark, tables_dir)).write.mode("errorifexists").parquet(out_dir)
     return spark.read.schema(TITLE_SCHEMA).parquet(out_dir)
 
 
@@ -162,14 +162,14 @@ HISTORY_SCHEMA = T.StructType(
 def catalog_version_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the validity history of every delivered title."""
     out_dir = out_dir or new_folder(spark, "catalog-history")
-    history(read_table(spark, tables_dir, "catalog_lines")).write.mode("overwrite").parquet(out_dir)
+    history(read_table(spark, tables_dir, "catalog_lines")).write.mode("errorifexists").parquet(out_dir)
     return spark.read.schema(HISTORY_SCHEMA).parquet(out_dir)
 
 
 def catalog_file_quarantine_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set malformed delivered lines aside in their own table, with the reason."""
     out_dir = out_dir or new_folder(spark, "catalog-line-quarantine")
-    quarantine_lines(read_table(spark, tables_dir, "catalog_lines")).write.mode("overwrite").parquet(out_dir)
+    quarantine_lines(read_table(spark, tables_dir, "catalog_lines")).write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

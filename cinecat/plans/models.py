@@ -85,5 +85,5 @@ def genre_from_description_model_job(
     LOG.info("genre model: holdout accuracy %s, majority share %s", accuracy, share)
     if metrics_dir:
         report = spark.createDataFrame([(accuracy, share)], "holdout_accuracy double, majority_share double")
-        report.coalesce(1).write.mode("overwrite").json(metrics_dir)
+        report.coalesce(1).write.mode("errorifexists").json(metrics_dir)
     return predictions.select("ID", "predicted_genre", "in_holdout")

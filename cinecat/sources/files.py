@@ -15,12 +15,12 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
-    """Write a Parquet table with one folder per value of ``partition_column`` (NULL its own).
+    """Write a new Parquet table with one folder per value of ``partition_column`` (NULL its own).
 
     Rows are only sorted within each task, never shuffled by the partition value,
     so a year holding a third of all rows is still written by every task in parallel.
     """
-    df.sortWithinPartitions(partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(path)
+    df.sortWithinPartitions(partition_column).write.mode("errorifexists").partitionBy(partition_column).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -58,5 +58,5 @@ def materialize(df, label: str):
     """
     spark = df.sparkSession
     folder = new_folder(spark, label)
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)

@@ -15,7 +15,7 @@ from cinecat.streaming.runner import file_sink, run_available
 
 def create_account_table(accounts: DataFrame, root: str) -> None:
     """Write the base snapshot of an account table."""
-    accounts.select(*ACCOUNT_COLUMNS).write.mode("overwrite").parquet(f"{root}/base")
+    accounts.select(*ACCOUNT_COLUMNS).write.mode("errorifexists").parquet(f"{root}/base")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema):
