@@ -10,7 +10,7 @@ import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,23 +45,28 @@ def train(rows: DataFrame, features: int = 1 << 18):
 
 
 def predict(model, rows: DataFrame) -> DataFrame:
-    """ID, predicted_genre (a training label) and in_holdout for every row."""
-    labels = model.stages[3].labels
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=labels)
-    # The label indexer is only needed for training; scoring uses the feature stages and the model.
+    """ID, predicted_genre (a training label), in_holdout and label for every row.
+
+    The label indexer is only needed for training (and to name the predicted
+    classes); every other fitted stage scores the rows, labelled or not.
+    """
+    indexer = next(stage for stage in model.stages if isinstance(stage, StringIndexerModel))
     scored = rows
-    for stage in [model.stages[0], model.stages[1], model.stages[2], model.stages[4]]:
-        scored = stage.transform(scored)
+    for stage in model.stages:
+        if stage is not indexer:
+            scored = stage.transform(scored)
+    to_text = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=indexer.labels)
     return to_text.transform(scored).select("ID", "predicted_genre", "in_holdout", "label")
 
 
 def holdout_accuracy(predictions: DataFrame) -> DataFrame:
-    """Accuracy on holdout rows and the share of the most frequent training label."""
+    """Share of holdout rows whose predicted genre equals their label."""
     hold = predictions.where("in_holdout")
     return hold.agg(F.avg((F.col("predicted_genre") == F.col("label")).cast("double")).alias("accuracy"))
 
 
 def majority_share(rows: DataFrame) -> DataFrame:
+    """Share of the most frequent label among the training rows (the baseline to beat)."""
     training = rows.where(F.col("label").isNotNull() & ~F.col("in_holdout"))
     counts = training.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     return counts.agg((F.max("n") / F.sum("n")).alias("majority_share"))
