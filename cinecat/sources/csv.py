@@ -51,8 +51,8 @@ def exact_lines(spark: SparkSession, path) -> DataFrame:
     The line reader drops a mark at the start of a file. A file whose size
     exceeds the bytes of its lines and newlines by two or three had one, and it
     is put back on the file's first line: the earliest row read from the split
-    that starts the file. Files stay splittable; the check is one small
-    aggregate per file.
+    that starts the file. Files stay splittable; the check costs a second scan
+    of the files, aggregated to one small row per file (broadcast back).
     """
     raw = (
         spark.read.option("lineSep", "\n").option("encoding", "UTF-8").text(path)
@@ -78,6 +78,7 @@ def exact_lines(spark: SparkSession, path) -> DataFrame:
 
 
 def split_positional(value: Column, columns, sep: str, null_text: str, frame: DataFrame) -> DataFrame:
+    """Select ``columns`` from ``frame`` by splitting the text ``value`` at every ``sep``."""
     fields = F.split(value, _regex_literal(sep), -1)
     return frame.select(
         *[
