@@ -325,3 +325,32 @@ PASSWORD_CHANGE_APPLY_SQL = (
     "SELECT a.name, a.type, a.username, coalesce(w.new_d, a.password) AS password FROM accounts a "
     "LEFT JOIN w ON a.username = w.username AND a.password = w.old_d AND w.rk = 1"
 )
+
+_REPLAY_SQL = (
+    "WITH RECURSIVE acc AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM accounts), "
+    "ch AS (SELECT DISTINCT change_id, username, old_secret, new_secret, requested_at FROM password_changes), "
+    "steps AS MATERIALIZED (SELECT username, change_id, "
+    "row_number() OVER (PARTITION BY username ORDER BY requested_at, change_id) AS k, "
+    f"{digest('old_secret')} AS od, {digest('new_secret')} AS nd, new_secret IS NOT NULL AS has_new FROM ch), "
+    "walk(rid, k, pw, applied, hit_id) AS (SELECT rid, 0, password, 0, CAST(NULL AS BIGINT) FROM acc "
+    "UNION ALL SELECT w.rid, w.k + 1, "
+    "CASE WHEN s.has_new AND s.od = w.pw THEN s.nd ELSE w.pw END, "
+    "w.applied + CASE WHEN s.has_new AND s.od = w.pw THEN 1 ELSE 0 END, "
+    "CASE WHEN s.has_new AND s.od = w.pw THEN s.change_id END "
+    "FROM walk w JOIN acc a ON a.rid = w.rid JOIN steps s ON s.username = a.username AND s.k = w.k + 1) "
+)
+PASSWORD_CHANGE_SEQUENCE_SQL = (
+    _REPLAY_SQL
+    + ", last AS (SELECT rid, pw, applied FROM walk QUALIFY row_number() OVER (PARTITION BY rid ORDER BY k DESC) = 1) "
+    "SELECT a.name, a.type, a.username, l.pw AS password, CAST(l.applied AS INTEGER) AS applied "
+    "FROM acc a JOIN last l ON a.rid = l.rid"
+)
+PASSWORD_CHANGE_AUDIT_SQL = (
+    _REPLAY_SQL
+    + ", hits AS (SELECT DISTINCT hit_id FROM walk WHERE hit_id IS NOT NULL) "
+    "SELECT change_id, username, timezone('UTC', requested_at) AS requested_at, "
+    "CASE WHEN username NOT IN (SELECT username FROM accounts) THEN 'unknown_user' "
+    "WHEN new_secret IS NULL THEN 'no_new_secret' "
+    "WHEN change_id IN (SELECT hit_id FROM hits) THEN 'applied' ELSE 'wrong_secret' END AS outcome "
+    "FROM (SELECT DISTINCT change_id, username, new_secret, requested_at FROM password_changes)"
+)
