@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinecat.functions.numbers import rating_number
 from cinecat.functions.text import split_members, trim_spaces
 from cinecat.plans.logins import utc_day
+from cinecat.plans.reference_sql import members
 from cinecat.sources.storage import read_table
 
 
@@ -88,3 +89,22 @@ def approx_rating_quantiles_by_genre_job(spark: SparkSession, tables_dir: str) -
 def approx_top_usernames_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usernames carrying at least one percent of all login attempts."""
     return frequent_usernames(read_table(spark, tables_dir, "login_attempts"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Exact counts: the estimates above must come within their error bounds of these.
+
+DAILY_DISTINCT_USERS_EXACT_SQL = (
+    "SELECT CAST(timezone('UTC', attempted_at) AS DATE) AS day, count(DISTINCT username) AS users "
+    "FROM login_attempts GROUP BY 1"
+)
+DISTINCT_DIRECTORS_PER_YEAR_EXACT_SQL = (
+    "SELECT y AS release_year, count(DISTINCT d) AS directors FROM (SELECT trim(release_year) AS y, "
+    f"unnest(CASE WHEN coalesce(len({members('Director', ',')}), 0) = 0 THEN [NULL] "
+    f"ELSE {members('Director', ',')} END) AS d "
+    "FROM catalog WHERE release_year IS NOT NULL) GROUP BY 1"
+)
+FREQUENT_USERNAMES_SQL = (
+    "SELECT username, count(*) AS attempts FROM login_attempts WHERE username IS NOT NULL GROUP BY username "
+    "HAVING count(*) >= 0.01 * (SELECT count(*) FROM login_attempts)"
+)

@@ -359,3 +359,7 @@ TOP_RELEASE_YEARS_PREVIEW_SQL = (
     "THEN substr(release_year, 1, 17) || '...' ELSE release_year END AS ReleaseYear, "
     "CAST(n AS VARCHAR) AS CountPerYear FROM c ORDER BY n DESC, release_year ASC NULLS LAST"
 )
+NAMED_VIEW_QUERY_SQL = (
+    "SELECT Type, count(*) AS titles, count(Title) AS titled FROM catalog "
+    "WHERE release_year BETWEEN '2015' AND '2020' GROUP BY Type"
+)
