@@ -141,3 +141,28 @@ def test_genre_model_beats_majority(spark, data_root):
     flagged = {r["ID"] for r in rows.where("in_holdout").collect()}
     labelled = rows.where("label IS NOT NULL").select("ID").collect()
     assert flagged == {r["ID"] for r in labelled if zlib.crc32(r["ID"].encode()) % 5 == 0}
+
+
+def test_risk_scores_cover_every_distinct_attempt(spark, data_root):
+    from cinecat.plans import logins
+
+    path = os.path.join(data_root, "odd")
+    scores = logins.login_risk_scores_job(spark, path)
+    attempts = read_table(spark, path, "login_attempts")
+    assert scores.count() == attempts.select("attempt_id").distinct().count()
+    bounds = scores.agg(F.min("risk_score"), F.max("risk_score")).first()
+    assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+    # A rejected attempt in a burst scores above an accepted attempt at a usual hour.
+    worst = scores.orderBy(F.col("risk_score").desc()).first()
+    assert worst["outcome"] == "Rejected"
+
+
+def test_report_run_exports_each_listing(spark, data_root, scratch):
+    from cinecat.plans import titles
+
+    path = os.path.join(data_root, "sf0.001")
+    rows = {r["report"]: r["rows"] for r in titles.catalog_report_run_job(spark, path, out_root=os.path.join(scratch, "r")).collect()}
+    catalog = titles.catalog(spark, path)
+    assert rows["by_year_and_type"] == titles.by_year_and_type(catalog, 2020, "Movie").count()
+    assert rows["releases_per_year"] == titles.releases_per_year(catalog).count()
+    assert rows["genre_percentage"] == 1 and len(rows) == 6
