@@ -67,9 +67,8 @@ def delivery_changes(catalog: DataFrame, lines: DataFrame) -> DataFrame:
 def history(lines: DataFrame) -> DataFrame:
     """Validity history per delivered ID: one row per version with valid_from, valid_to, is_current."""
     recs = records_with_id(lines)
-    hist = version_history(
-        recs, "ID", [F.col(c) for c in DELIVERY_ORDER], TITLE_COLUMNS, "delivered_at"
-    )
+    day = F.floor(F.unix_seconds("delivered_at") / 86400)
+    hist = version_history(recs, "ID", [F.col(c) for c in DELIVERY_ORDER], TITLE_COLUMNS, "delivered_at", bucket=day)
     return hist.select(*TITLE_COLUMNS, "valid_from", "valid_to", "is_current")
 
 

@@ -41,3 +41,16 @@ def test_top_k_per_group_is_exact_with_ties(spark):
     df = spark.createDataFrame([("g", i % 3, f"id{i}") for i in range(10)] + [("h", 1, "only")], "g string, s long, id string")
     got = top_k_per_group(df, "g", [F.col("s").desc(), F.col("id")], 2).orderBy("g", "rank").collect()
     assert [(r["g"], r["rank"], r["id"]) for r in got] == [("g", 1, "id2"), ("g", 2, "id5"), ("h", 1, "only")]
+
+
+def test_two_level_history_equals_one_level(spark):
+    # Made-up histories spread over several days, with repeats across day boundaries.
+    values = ["x", "x", "y", "y", None, None, "x", "z", "z", "x"]
+    rows = [("a", datetime.datetime(2025, 1, 1 + i // 3, i % 3), i, v) for i, v in enumerate(values)]
+    rows += [("b", datetime.datetime(2025, 1, 1), 0, "p"), ("b", datetime.datetime(2025, 1, 5), 1, "p")]
+    df = spark.createDataFrame(rows, "k string, t timestamp, n long, v string")
+    order = [F.col("t"), F.col("n")]
+    one = version_history(df, "k", order, ["k", "v"], "t").collect()
+    two = version_history(df, "k", order, ["k", "v"], "t", bucket=F.floor(F.unix_seconds("t") / 86400)).collect()
+    assert sorted(map(tuple, two), key=str) == sorted(map(tuple, one), key=str)
+    assert len(one) == 7  # six versions of a, one of b
