@@ -5,7 +5,7 @@ Usernames always compare exactly: case-sensitive, white space significant.
 Passwords are stored as the signed-decimal MD5 digest (``signed_md5``).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecat.functions.digest import signed_md5
@@ -148,39 +148,76 @@ def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _start_state(password) -> Column:
+    return F.struct(
+        password.alias("pw"),
+        F.lit(0).alias("applied"),
+        F.array().cast("array<bigint>").alias("ids"),
+    )
+
+
+def _apply_change(state, c) -> Column:
+    """One change: it applies when its old digest is the current password and it has a new secret."""
+    hit = (c["old_digest"] == state["pw"]) & c["new_secret"].isNotNull()
+    return F.when(
+        F.coalesce(hit, F.lit(False)),
+        F.struct(
+            c["new_digest"].alias("pw"),
+            (state["applied"] + 1).alias("applied"),
+            F.concat(state["ids"], F.array(c["change_id"])).alias("ids"),
+        ),
+    ).otherwise(state)
+
+
+def _apply_segment(state, seg) -> Column:
+    """A day's changes at once: look the current password up in the day's effect map."""
+    effect = F.try_element_at(seg["effect"], state["pw"])
+    return F.when(
+        effect.isNotNull(),
+        F.struct(
+            effect["pw"].alias("pw"),
+            (state["applied"] + effect["applied"]).alias("applied"),
+            F.concat(state["ids"], effect["ids"]).alias("ids"),
+        ),
+    ).otherwise(state)
+
+
+def day_effects(changes: DataFrame) -> DataFrame:
+    """The composed effect of each username's changes of one UTC day.
+
+    A change only alters a password equal to its old digest, so a day's changes,
+    replayed in (requested_at, change_id) order, map each of the day's old
+    digests to a final password, a count and the applied ids, and leave every
+    other password alone. One row per (username, day) with that map.
+    """
+    ch = _changes(changes).withColumn("_day", F.floor(F.unix_seconds("requested_at") / 86400))
+    steps = F.array_sort(F.collect_list(F.struct("requested_at", "change_id", "old_digest", "new_digest", "new_secret")))
+    days = ch.groupBy("username", "_day").agg(steps.alias("steps"))
+    starts = F.array_distinct(F.filter(F.transform("steps", lambda c: c["old_digest"]), lambda d: d.isNotNull()))
+    outcomes = F.transform(starts, lambda v: F.aggregate(F.col("steps"), _start_state(v), _apply_change))
+    return days.select("username", "_day", F.map_from_arrays(starts, outcomes).alias("effect"))
+
+
+def _by_day(a, b) -> Column:
+    return F.when(a["_day"] < b["_day"], -1).when(a["_day"] > b["_day"], 1).otherwise(0)
+
+
 def _replayed(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Account rows with the fold of their username's changes in time order.
 
-    Each account row carries its username's changes, sorted by (requested_at,
-    change_id), and folds them with Spark's ``aggregate``: a change applies when
-    the digest of its old secret equals the current password and its new secret
-    is not NULL. The state holds the password, the count and the applied ids.
+    Changes are composed per (username, day) first (``day_effects``); each
+    account row then folds its username's day effects in day order. The work
+    per group is bounded by one user's changes in one day, and the array each
+    row folds by the number of days, so a username with a huge number of
+    changes is still spread over many tasks. The state holds the password, the
+    number of applied changes and their ids.
     """
-    per_user = _changes(changes).groupBy("username").agg(
-        F.array_sort(F.collect_list(F.struct("requested_at", "change_id", "old_digest", "new_digest", "new_secret"))).alias(
-            "steps"
-        )
+    per_user = day_effects(changes).groupBy("username").agg(
+        F.array_sort(F.collect_list(F.struct("_day", "effect")), _by_day).alias("days")
     )
     joined = accounts.select(*ACCOUNT_COLUMNS).join(per_user, "username", "left")
-    start = F.struct(
-        F.col("password").alias("pw"),
-        F.lit(0).alias("applied"),
-        F.array().cast("array<bigint>").alias("ids"),
-    )
-
-    def step(state, c):
-        hit = (c["old_digest"] == state["pw"]) & c["new_secret"].isNotNull()
-        return F.when(
-            F.coalesce(hit, F.lit(False)),
-            F.struct(
-                c["new_digest"].alias("pw"),
-                (state["applied"] + 1).alias("applied"),
-                F.concat(state["ids"], F.array(c["change_id"])).alias("ids"),
-            ),
-        ).otherwise(state)
-
-    folded = F.aggregate(F.coalesce(F.col("steps"), F.array()), start, step)
-    return joined.select(*[c for c in ACCOUNT_COLUMNS], folded.alias("final"))
+    folded = F.aggregate(F.coalesce(F.col("days"), F.array()), _start_state(F.col("password")), _apply_segment)
+    return joined.select(*ACCOUNT_COLUMNS, folded.alias("final"))
 
 
 def replay_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
