@@ -182,15 +182,16 @@ def _apply_segment(state, seg) -> Column:
     ).otherwise(state)
 
 
-def day_effects(changes: DataFrame) -> DataFrame:
+def day_effects(changes: DataFrame, segment_seconds: int = 86400) -> DataFrame:
     """The composed effect of each username's changes of one UTC day.
 
     A change only alters a password equal to its old digest, so a day's changes,
     replayed in (requested_at, change_id) order, map each of the day's old
     digests to a final password, a count and the applied ids, and leave every
-    other password alone. One row per (username, day) with that map.
+    other password alone. One row per (username, day) with that map; shorter
+    ``segment_seconds`` (such as an hour) bound the work per group further.
     """
-    ch = _changes(changes).withColumn("_day", F.floor(F.unix_seconds("requested_at") / 86400))
+    ch = _changes(changes).withColumn("_day", F.floor(F.unix_seconds("requested_at") / segment_seconds))
     steps = F.array_sort(F.collect_list(F.struct("requested_at", "change_id", "old_digest", "new_digest", "new_secret")))
     days = ch.groupBy("username", "_day").agg(steps.alias("steps"))
     starts = F.array_distinct(F.filter(F.transform("steps", lambda c: c["old_digest"]), lambda d: d.isNotNull()))
@@ -202,7 +203,7 @@ def _by_day(a, b) -> Column:
     return F.when(a["_day"] < b["_day"], -1).when(a["_day"] > b["_day"], 1).otherwise(0)
 
 
-def _replayed(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+def _replayed(accounts: DataFrame, changes: DataFrame, segment_seconds: int = 86400) -> DataFrame:
     """Account rows with the fold of their username's changes in time order.
 
     Changes are composed per (username, day) first (``day_effects``); each
@@ -212,7 +213,7 @@ def _replayed(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     changes is still spread over many tasks. The state holds the password, the
     number of applied changes and their ids.
     """
-    per_user = day_effects(changes).groupBy("username").agg(
+    per_user = day_effects(changes, segment_seconds).groupBy("username").agg(
         F.array_sort(F.collect_list(F.struct("_day", "effect")), _by_day).alias("days")
     )
     joined = accounts.select(*ACCOUNT_COLUMNS).join(per_user, "username", "left")
@@ -220,9 +221,9 @@ def _replayed(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.select(*ACCOUNT_COLUMNS, folded.alias("final"))
 
 
-def replay_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+def replay_changes(accounts: DataFrame, changes: DataFrame, segment_seconds: int = 86400) -> DataFrame:
     """Final password of every account row after replaying its username's changes in order."""
-    return _replayed(accounts, changes).select(
+    return _replayed(accounts, changes, segment_seconds).select(
         "name", "type", "username", F.col("final.pw").alias("password"), F.col("final.applied").cast("int").alias("applied")
     )
 

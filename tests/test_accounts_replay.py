@@ -89,3 +89,12 @@ def test_merge_is_idempotent(spark, data_root):
     once = accounts.merge_signups(acc, su)
     twice = accounts.merge_signups(once, su)
     assert_same(spark_rows(twice), spark_rows(once))
+
+
+def test_replay_segments_do_not_change_the_result(tables):
+    acc, ch, _, _ = tables
+    daily = spark_rows(accounts.replay_changes(acc, ch))
+    hourly = spark_rows(accounts.replay_changes(acc, ch, segment_seconds=3600))
+    whole = spark_rows(accounts.replay_changes(acc, ch, segment_seconds=10**9))
+    assert_same(hourly, daily)
+    assert_same(whole, daily)
