@@ -145,7 +145,7 @@ def brute_force_windows(classified: DataFrame, threshold: int = 20, minutes: int
     )
 
 
-def failed_streaks(classified: DataFrame, min_length: int = 5) -> DataFrame:
+def failed_streaks(classified: DataFrame, min_length: int = 5, segment_seconds: int = 86400) -> DataFrame:
     """Maximal runs of consecutive rejected attempts per username, of at least ``min_length``.
 
     Attempts are ordered by (attempted_at, attempt_id). The scan runs in two
@@ -153,13 +153,15 @@ def failed_streaks(classified: DataFrame, min_length: int = 5) -> DataFrame:
     found within each (username, UTC day), labelled by the number of accepted
     attempts before them that day; runs touching a day's edges are then
     stitched across that username's days, on a table of one row per day.
+    ``segment_seconds`` sets the segment length (a UTC day by default; an hour
+    bounds the work per group further).
     """
     t = classified.where(F.col("username").isNotNull()).select(
         "username",
         "attempted_at",
         "attempt_id",
         (F.col("outcome") != REJECTED).cast("int").alias("ok"),
-        utc_day("attempted_at").alias("day"),
+        F.floor(F.unix_seconds("attempted_at") / segment_seconds).alias("day"),
     )
     in_day = (
         Window.partitionBy("username", "day")

@@ -54,3 +54,17 @@ def test_two_level_history_equals_one_level(spark):
     two = version_history(df, "k", order, ["k", "v"], "t", bucket=F.floor(F.unix_seconds("t") / 86400)).collect()
     assert sorted(map(tuple, two), key=str) == sorted(map(tuple, one), key=str)
     assert len(one) == 7  # six versions of a, one of b
+
+
+def test_streak_segments_do_not_change_the_result(spark, data_root):
+    import os
+
+    from cinecat.plans import logins
+    from cinecat.sources.storage import read_table
+
+    path = os.path.join(data_root, "odd")
+    classified = logins.classified_attempts(read_table(spark, path, "login_attempts"), read_table(spark, path, "accounts"))
+    daily = sorted(map(tuple, logins.failed_streaks(classified).collect()))
+    hourly = sorted(map(tuple, logins.failed_streaks(classified, segment_seconds=3600).collect()))
+    whole = sorted(map(tuple, logins.failed_streaks(classified, segment_seconds=10**9).collect()))
+    assert hourly == daily == whole and daily
