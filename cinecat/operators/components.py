@@ -46,10 +46,11 @@ def _fingerprint(edges: DataFrame):
     return row["n"], row["h"]
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its component.
 
-    ``edges`` has string columns ``u, v``; self-loops (u == v) add lone nodes.
+    ``edges`` has columns ``u, v`` of one sortable type; self-loops (u == v) add
+    lone nodes. Rounds go on until one changes nothing, so the labels are final.
     Returns ``node, component``. Every round is written as a Parquet table
     under the session's shared checkpoint folder, so lineage stays one round
     long and a lost executor recomputes at most one round. A round is compared
@@ -60,7 +61,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
     current = materialize(_canonical(edges), "components-round")
     mark = _fingerprint(current)
-    for _ in range(max_rounds):
+    unchanged = False
+    while not unchanged:
         nxt = materialize(_small_star(_large_star(current)), "components-round")
         nxt_mark = _fingerprint(nxt)
         unchanged = (
@@ -69,8 +71,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             and current.exceptAll(nxt).limit(1).count() == 0
         )
         current, mark = nxt, nxt_mark
-        if unchanged:
-            break
     # After convergence every edge is (component minimum, member).
     labels = current.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("component"))
     return nodes.join(labels, "node", "left").select(
