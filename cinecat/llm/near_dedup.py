@@ -212,7 +212,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
             F.struct("component", F.least(part, "other").alias("a"), F.greatest(part, "other").alias("b")).alias("block"),
         )
     )
-    with_text = candidates.alias("c").join(
+    # The candidates grow with the documents, so this is a sort-merge join at every size.
+    with_text = candidates.hint("merge").alias("c").join(
         texts.alias("t"), (F.col("c.key") == F.col("t.key")) & F.col("c.doc_id").eqNullSafe(F.col("t.doc_id"))
     )
     links = _confirmed(
@@ -244,9 +245,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     Of rows that repeat an id and a text one stays. All columns are returned as they came.
     """
     columns = docs.columns
-    dropped = near_duplicates(docs, width, similarity).where("kept").select("doc_id", "key").distinct()
+    staying = near_duplicates(docs, width, similarity).where("kept").select("doc_id", "key").distinct()
     keyed = docs.select(F.struct("*").alias("record"), F.col("doc_id").alias("id"), text_key(F.col("text")).alias("text_key"))
-    kept = keyed.join(dropped, (F.col("text_key") == F.col("key")) & F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
+    kept = keyed.join(staying.hint("merge"), (F.col("text_key") == F.col("key")) & F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
     return kept.dropDuplicates(["id", "text_key"]).select(*(F.col("record").getField(c).alias(c) for c in columns))
 
 
