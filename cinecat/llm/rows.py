@@ -3,17 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinecat.sources.storage import checkpoint_root
+from cinecat.sources.storage import materialize
 
 
-def kept_rows(df: DataFrame) -> DataFrame:
+def kept_rows(df: DataFrame, label: str) -> DataFrame:
     """Fix the rows of ``df`` and number them: ``row`` long, ``record`` with the columns of ``df``.
 
-    The rows are written to the session's checkpoint folder, so that their
+    The rows are written once to the session's checkpoint folder, so their
     numbers stay the same when an executor is lost and its work is done again.
+    The upper bits of a number are the partition that wrote it (see
+    ``row_partition``), the lower ones count from 0 in its order.
     """
-    checkpoint_root(df.sparkSession)
-    return df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("record")).checkpoint()
+    return materialize(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("record")), label)
+
+
+def row_partition() -> Column:
+    """The partition that wrote a row of ``kept_rows``."""
+    return F.expr("shiftright(row, 33)")
+
+
+def row_place() -> Column:
+    """A row's place, from 0, in the partition that wrote it."""
+    return F.expr("row & 8589934591")
 
 
 def with_results(columns: list[str], results: dict[str, Column]) -> list[Column]:
@@ -28,6 +39,6 @@ def with_results(columns: list[str], results: dict[str, Column]) -> list[Column]
 
 
 def text_key(text: Column) -> Column:
-    """128 bits that stand for a text in joins; null for a null text counts as the empty text."""
+    """128 bits that stand for a text in joins; a null text counts as the empty one."""
     text = F.coalesce(text, F.lit(""))
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
