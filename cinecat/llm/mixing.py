@@ -82,19 +82,19 @@ def _block_uses(spark: SparkSession, sources: list[Source], shards: int, seed: i
     takes = (
         spark.createDataFrame(plan, "source int, first long, n long, blocks long, mask long")
         .withColumn("from", F.explode(F.expr(f"sequence(0L, n - 1, {CHUNK}L)")))
-        .repartition("source", "from", "first")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source", "from", "first")
         .withColumn("take", F.explode(F.expr(f"sequence(first + from, first + least(from + {CHUNK}, n) - 1)")))
         .select("source", "blocks", "mask", F.expr("take div blocks").alias("pass"), F.expr("take % blocks").alias("place"))
     )
-    # Each step permutes the places below the largest power of two (an odd factor, then a sum), and rotates all of them.
-    for step in range(4):
-        takes = takes.withColumn("key", F.xxhash64(F.lit(seed), F.lit(step), "source", "pass")).withColumn(
-            "place",
-            F.expr(
-                "((CASE WHEN place <= mask THEN (place * ((key & 1048574) + 1) + (key & 4294967295)) & mask ELSE place END)"
-                " + pmod(shiftright(key, 8), blocks)) % blocks"
-            ),
-        )
+    # Each key permutes the places below the largest power of two (an odd factor, then a sum), and rotates all of them.
+    keys = F.transform(F.array(*map(F.lit, range(4))), lambda step: F.xxhash64(F.lit(seed), step, "source", "pass"))
+    takes = takes.withColumn("keys", keys).withColumn(
+        "place",
+        F.expr(
+            "aggregate(keys, place, (at, key) -> (pmod(shiftright(key, 8), blocks)"
+            " + IF(at <= mask, (at * ((key & 1048574) + 1) + (key & 4294967295)) & mask, at)) % blocks)"
+        ),
+    )
     return takes.groupBy("source", F.col("place").alias("block")).agg(F.count("*").alias("uses"))
 
 
@@ -129,7 +129,7 @@ def mix_plan(rows: DataFrame, shards: int = 64, seed: int = 0) -> tuple[DataFram
         )
     )
     uses = _block_uses(spark, sources, shards, seed)
-    taken = pieces.join(uses, ["source", "block"], "left").groupBy("row").agg(
+    taken = pieces.join(uses.hint("merge"), ["source", "block"], "left").groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("from", (F.col("to") - F.col("from")).alias("words"), F.coalesce("uses", F.lit(0)).alias("uses")))).alias("pieces")
     )
     return taken, sources
@@ -147,7 +147,9 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     used = taken.withColumn("copies", F.expr("array_max(transform(pieces, p -> p.uses))")).where("copies > 0")
     copies = rows.join(used.hint("merge"), "row").withColumn("copy", F.explode(F.expr("sequence(1L, copies)")))
     words = F.when(F.expr("exists(pieces, p -> p.uses < copy)"), F.regexp_extract_all("record.text", F.lit(_WORD), F.lit(0)))
-    part = "array_join(flatten(transform(filter(pieces, p -> p.uses >= copy), p -> slice(words, int(p.from) + 1, int(p.words)))), ' ')"
+    # All pieces but the first and last have the length of a block, so a word's place tells its piece.
+    piece = f"pieces[(i + {BLOCK_WORDS} - pieces[0].words) div {BLOCK_WORDS}]"
+    part = f"array_join(filter(words, (w, i) -> {piece}.uses >= copy), ' ')"
     text = F.coalesce(F.expr(part), F.col("record.text"))  # without words, all of the text is taken
     return copies.withColumn("words", words).select(*with_results([c for c in docs.columns if c != "text"], {"text": text})).select(*docs.columns)
 
