@@ -187,7 +187,7 @@ def write_warc(records: DataFrame, path: str, prefer: Column, least_bytes: int =
         line("Content-Length", F.octet_length(block).cast("string")),
     )
     record = F.concat(F.concat(header, F.lit(WARC_END)).cast("binary"), block).cast("string")
-    linked.select(record.alias("record")).write.text(path, lineSep=WARC_END)
+    linked.select(record.alias("record")).write.text(path, compression="gzip", lineSep=WARC_END)
 
 
 def archived_pages(warc: DataFrame, id_header: str) -> DataFrame:
