@@ -24,7 +24,7 @@ from cinecat.llm.words import mix, word_runs
 from cinecat.sources.storage import materialize, read_table
 
 #: Text bytes of a chunk, and chunks whose share of the counts fits a bucket.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 6 << 20
 CHUNKS_PER_BUCKET = 4
 #: One chunk in so many is the part that the mixture weights are learned on.
 HELD_BACK = 8
