@@ -71,7 +71,7 @@ def validate_accounts(accounts: DataFrame) -> DataFrame:
         .where(F.col("records") > 1)
         .select("username", F.lit(True).alias("shared"))
     )
-    digest_ok = F.col("password").rlike(r"^[0-9-]+$") & (F.length("password") >= 16)
+    digest_ok = F.col("password").rlike(r"^[0-9-]+\z") & (F.length("password") >= 16)
     return accounts.join(shared, "username", "left").select(
         "name",
         "type",

@@ -26,7 +26,7 @@ def validation_reason(df: DataFrame):
     return (
         F.when(_blank("ID"), "missing_id")
         .when(~F.col("Type").isin(*VALID_TYPES) | F.col("Type").isNull(), "bad_type")
-        .when(~F.col("release_year").rlike(r"^[0-9]{4}$") | F.col("release_year").isNull(), "bad_year")
+        .when(~F.col("release_year").rlike(r"^[0-9]{4}\z") | F.col("release_year").isNull(), "bad_year")
         .when(_blank("Title"), "missing_title")
     )
 

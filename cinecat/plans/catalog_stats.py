@@ -93,11 +93,11 @@ def rating_distribution(df: DataFrame) -> DataFrame:
 def duration_stats_by_type(df: DataFrame) -> DataFrame:
     """Mean minutes of movies and mean seasons of shows, in one pass and two rows."""
     kind = F.lower(trim_spaces("Type"))
-    minutes = F.regexp_extract("Duration", r"^(\d+) min$", 1).try_cast("double")
-    seasons = F.regexp_extract("Duration", r"^(\d+) Seasons?$", 1).try_cast("double")
+    minutes = F.regexp_extract("Duration", r"^(\d+) min\z", 1).try_cast("double")
+    seasons = F.regexp_extract("Duration", r"^(\d+) Seasons?\z", 1).try_cast("double")
     movie, show = kind == "movie", kind == "tv show"
-    movie_value = F.when(movie & F.col("Duration").rlike(r"^\d+ min$"), minutes)
-    show_value = F.when(show & F.col("Duration").rlike(r"^\d+ Seasons?$"), seasons)
+    movie_value = F.when(movie & F.col("Duration").rlike(r"^\d+ min\z"), minutes)
+    show_value = F.when(show & F.col("Duration").rlike(r"^\d+ Seasons?\z"), seasons)
     one = df.agg(
         F.count(F.when(movie, 1)).alias("m_n"),
         F.count(movie_value).alias("m_v"),

@@ -124,7 +124,7 @@ def search_titles_batch(df: DataFrame, terms: list[str]) -> DataFrame:
     Each row is tested against every term in generated code and exploded into
     the terms it matches, so the catalog is read once however many terms there are.
     """
-    hits = F.array(*[F.when(like_contains("Title", t), F.lit(t)) for t in terms])
+    hits = F.array(*[F.when(like_contains("Title", t), F.lit(t)) for t in terms]).cast("array<string>")
     matched = df.select(F.filter(hits, lambda h: h.isNotNull()).alias("_terms"), "ID", "Title")
     return matched.where(F.size("_terms") > 0).select(F.explode("_terms").alias("term"), "ID", "Title")
 
@@ -237,7 +237,7 @@ BATCH_TERMS = ["Harbor", "Café", "100%", "O'", "_"]
 
 def title_keyword_search_batch_job(spark: SparkSession, tables_dir: str, terms=None) -> DataFrame:
     """Run many title searches at once."""
-    return search_titles_batch(catalog(spark, tables_dir), list(terms or BATCH_TERMS))
+    return search_titles_batch(catalog(spark, tables_dir), list(BATCH_TERMS if terms is None else terms))
 
 
 def catalog_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

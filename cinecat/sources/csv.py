@@ -106,9 +106,10 @@ def parse_csv_line(line, schema: T.StructType = TITLE_SCHEMA) -> Column:
 def csv_field_count(line) -> Column:
     """Number of fields of a CSV line, honoring '"' quoting with doubled quotes."""
     bare = strip_line_end(line)
-    # A field that starts with a quote runs to the closing quote (a doubled quote
-    # inside is one quote); its body is removed before counting the commas.
-    unquoted = F.regexp_replace(bare, r'(^|,)"(?:[^"]|"")*"(?=,|$)', "$1")
+    # Doubled quotes go first; then a field that starts with a quote runs to the
+    # next one, or to the end if it is never closed. The plain character class
+    # takes text of any length without recursion.
+    unquoted = F.regexp_replace(F.replace(bare, F.lit('""'), F.lit("")), r'(^|,)"[^"]*("|\z)', "$1")
     return F.size(F.split(unquoted, ",", -1))
 
 

@@ -4,13 +4,18 @@ applied as they arrive.
 An account table here is a folder with a ``base`` snapshot and the rows the
 streams add (``appended``) or the change requests they log (``changes``);
 ``read_account_table`` gives its current rows.
+
+The streams log every request that arrives, however late, and a repeated request
+is left out when the table is read. So no request depends on how far the stream
+has got, and the streams keep no state.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cinecat.plans.accounts import replay_changes, signup_rows
 from cinecat.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, PASSWORD_CHANGE_SCHEMA, SIGNUP_SCHEMA
-from cinecat.streaming.runner import file_sink, run_available
+from cinecat.streaming.runner import file_sink, file_stream, run_available
 
 
 def create_account_table(accounts: DataFrame, root: str) -> None:
@@ -19,48 +24,41 @@ def create_account_table(accounts: DataFrame, root: str) -> None:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema):
+    """The table at ``path``, or an empty one where no request has been logged yet; other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 def read_account_table(spark: SparkSession, root: str) -> DataFrame:
     """Current account rows: the base with logged password changes replayed, plus appended rows."""
     base = spark.read.schema(ACCOUNT_SCHEMA).parquet(f"{root}/base")
-    changes = _read_or_empty(spark, f"{root}/changes", PASSWORD_CHANGE_SCHEMA)
+    changes = _read_or_empty(spark, f"{root}/changes", PASSWORD_CHANGE_SCHEMA).dropDuplicates(["change_id"])
     current = replay_changes(base, changes).select(*ACCOUNT_COLUMNS)
-    return current.unionByName(_read_or_empty(spark, f"{root}/appended", ACCOUNT_SCHEMA))
-
-
-def signup_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Sign-up requests landing as Parquet files; a resubmitted signup_id is dropped."""
-    stream = spark.readStream.schema(SIGNUP_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    return stream.withWatermark("submitted_at", "1 day").dropDuplicatesWithinWatermark(["signup_id"])
+    signups = _read_or_empty(spark, f"{root}/appended", SIGNUP_SCHEMA).dropDuplicates(["signup_id"])
+    return current.unionByName(signup_rows(signups))
 
 
-def run_signup_append(spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str) -> DataFrame:
+def run_signup_append(
+    spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Append each arriving request once to the account table as a User account."""
-    rows = signup_rows(signup_stream(spark, source_dir))
-    run_available(file_sink(rows, f"{root}/appended", checkpoint_dir))
+    run_available(file_sink(file_stream(spark, source_dir, SIGNUP_SCHEMA, files_per_batch), f"{root}/appended", checkpoint_dir))
     return read_account_table(spark, root)
 
 
-def change_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Password change requests landing as Parquet files; a repeated change_id is dropped."""
-    stream = spark.readStream.schema(PASSWORD_CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(
-        source_dir
-    )
-    return stream.withWatermark("requested_at", "1 day").dropDuplicatesWithinWatermark(["change_id"])
-
-
-def run_password_changes(spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str) -> DataFrame:
+def run_password_changes(
+    spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Log each arriving change request once; the account table applies them in time order.
 
     Each request is checked against the password left by the requests before
     it, so the table reads as if every request had been applied on arrival.
     """
-    run_available(file_sink(change_stream(spark, source_dir), f"{root}/changes", checkpoint_dir))
+    run_available(file_sink(file_stream(spark, source_dir, PASSWORD_CHANGE_SCHEMA, files_per_batch), f"{root}/changes", checkpoint_dir))
     return read_account_table(spark, root)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cinecat.plans.logins import REJECTED, classify
 from cinecat.schema import LOGIN_ATTEMPT_SCHEMA
-from cinecat.streaming.runner import file_sink, run_available
+from cinecat.streaming.runner import file_sink, file_stream, run_available
 
 
 def attempt_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -18,26 +18,23 @@ def attempt_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
     )
 
 
-def classify_stream(attempts: DataFrame, accounts: DataFrame, dedup_horizon: str = "1 day") -> DataFrame:
-    """Attempts with their outcome; a retransmitted attempt_id is dropped.
-
-    Retransmits are exact copies arriving close together, so de-duplication
-    state is kept for ``dedup_horizon`` of arrival time and then released.
-    """
+def classify_stream(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every received attempt with its outcome, retransmitted ones included."""
     real = attempts.where(F.col("attempt_id").isNotNull())
-    deduped = real.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["attempt_id"])
-    return classify(deduped, accounts, agree_on_name=True).select(
-        "attempt_id", "username", "name", "outcome", "attempted_at"
-    )
+    return classify(real, accounts, agree_on_name=True).select("attempt_id", "username", "name", "outcome", "attempted_at")
 
 
 def run_classification(
-    spark: SparkSession, source_dir: str, accounts: DataFrame, output_dir: str, checkpoint_dir: str
+    spark: SparkSession, source_dir: str, accounts: DataFrame, output_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append each new attempt's outcome to ``output_dir`` once; returns the output table."""
-    stream = classify_stream(attempt_stream(spark, source_dir), accounts)
-    run_available(file_sink(stream, output_dir, checkpoint_dir))
-    return spark.read.parquet(output_dir)
+    """Log each new attempt's outcome in ``output_dir``; returns one row per attempt.
+
+    A retransmitted attempt is left out when the log is read, so none is lost by
+    arriving late, and the stream keeps no state.
+    """
+    attempts = file_stream(spark, source_dir, LOGIN_ATTEMPT_SCHEMA, files_per_batch)
+    run_available(file_sink(classify_stream(attempts, accounts), output_dir, checkpoint_dir))
+    return spark.read.parquet(output_dir).dropDuplicates(["attempt_id"])
 
 
 def real_attempts(timed: DataFrame, event_time: str) -> DataFrame:
