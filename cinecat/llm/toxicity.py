@@ -37,8 +37,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Run by run: word and stem hashes, and the index of the text that each is from."""
     for begin, words in word_runs(texts, NOT_ALPHANUMERIC):
         owners = begin + np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-        for hashes in (words.hashes, *map(words.prefixes, STEMS)):
-            yield hashes, owners
+        yield np.concatenate([words.hashes, *map(words.prefixes, STEMS)]), np.tile(owners, 1 + len(STEMS))
 
 
 @dataclass
@@ -74,16 +73,16 @@ class ToxicityModel:
 
 def _telling_words(texts: pa.Array, toxic: np.ndarray, size: int) -> np.ndarray:
     """The ``size`` words and stems whose presence depends most on the label, by chi-squared."""
-    found = list(_features(texts))
-    hashes = np.concatenate([h for h, _ in found])
-    owners = np.concatenate([o for _, o in found])
-    order = np.lexsort((owners, hashes))
-    hashes, owners = hashes[order], owners[order]
-    fresh = np.ones(len(hashes), bool)
-    fresh[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
-    hashes, owners = hashes[fresh], owners[fresh]
-    words, index, seen = np.unique(hashes, return_inverse=True, return_counts=True)
-    bad = np.bincount(index, toxic[owners], len(words))
+    words, seen, bad = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+    for hashes, owners in _features(texts):  # counts are added up run by run, as all occurrences together are large
+        order = np.lexsort((owners, hashes))
+        hashes, owners = hashes[order], owners[order]
+        fresh = np.ones(len(hashes), bool)
+        fresh[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+        hashes, owners = hashes[fresh], owners[fresh]
+        have = np.concatenate([np.ones(len(hashes)), seen]), np.concatenate([toxic[owners], bad])
+        words, index = np.unique(np.concatenate([hashes, words]), return_inverse=True)
+        seen, bad = (np.bincount(index, h, len(words)) for h in have)
     n, share = len(toxic), toxic.mean()
     expected = seen * share
     chi = (bad - expected) ** 2 * n / (seen * share * (1 - share) * np.maximum(n - seen, 1))
