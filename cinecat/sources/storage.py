@@ -11,6 +11,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Spark's setting to remove a query's shuffle files as soon as it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
@@ -54,9 +57,16 @@ def materialize(df, label: str):
 
     Used where a plan reads the same intermediate in several branches: the
     branches then scan the written table instead of each recomputing it, and
-    the lineage is cut so a lost executor does not replay the upstream work.
+    the lineage is cut so a lost executor does not replay the upstream work. The
+    shuffle files of the write are of no more use then, and Spark removes them at
+    once instead of at some later garbage collection of the driver.
     """
     spark = df.sparkSession
     folder = new_folder(spark, label)
-    df.write.mode("errorifexists").parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(folder)
