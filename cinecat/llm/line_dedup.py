@@ -12,10 +12,13 @@ what is left is compared with every earlier line.
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinecat.llm.words import WHITE_SPACE, Words, join_hashes, mix, text_runs
@@ -23,33 +26,57 @@ from cinecat.sources.storage import materialize, read_table
 
 #: A shingle with at least this share of all is common. There are at most 10,000 of them, and every task knows them.
 COMMON = 1e-4
+#: Words of 64 bits in a line's sketch, a power of two. Sketches tell apart lines of up to some 500 words; longer ones are compared in full.
+SKETCH_WORDS = 4
 _LINE_FEED = 10
 
 
-def _line_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(text, line number, distinct shingles) of every line of at least ``width`` words."""
+def _line_shingles(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The shingles of every line of at least ``width`` words, run by run.
+
+    Yields each line's text and number, where its shingles begin (with one entry
+    more than there are lines), and all shingles in order, repeated ones included.
+    """
     for begin, data, offsets in text_runs(texts):
         breaks = np.flatnonzero(data == _LINE_FEED) + 1
         starts = np.union1d(offsets[:-1], breaks[breaks < len(data)]) if len(data) else offsets[:0]
         words = Words(data, np.append(starts, len(data)), WHITE_SPACE)
         joined = join_hashes(words.hashes, width)
-        owner = np.searchsorted(offsets, starts, "right") - 1
-        number = np.searchsorted(breaks, starts, "right") - np.searchsorted(breaks, offsets[owner], "right")
-        for i in np.flatnonzero(np.diff(words.first) >= width):
-            yield begin + int(owner[i]), int(number[i]), np.unique(joined[words.first[i] : words.first[i + 1] - width + 1])
+        lines = np.flatnonzero(np.diff(words.first) >= width)
+        if len(lines):
+            starts = starts[lines]
+            owner = np.searchsorted(offsets, starts, "right") - 1
+            number = np.searchsorted(breaks, starts, "right") - np.searchsorted(breaks, offsets[owner], "right")
+            sizes = words.first[lines + 1] - words.first[lines] - width + 1
+            first = np.append(0, np.cumsum(sizes))
+            yield begin + owner, number, first, joined[np.arange(first[-1]) + np.repeat(words.first[lines] - first[:-1], sizes)]
+
+
+def _distinct(first: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct shingles in ascending order, and where they begin."""
+    lines = len(first) - 1
+    line = np.repeat(np.arange(lines, dtype=np.min_scalar_type(lines)), np.diff(first))
+    order = np.argsort(shingles)
+    order = order[np.argsort(line[order], kind="stable")]
+    line, shingles = line[order], shingles[order]
+    fresh = np.append(True, (shingles[1:] != shingles[:-1]) | (line[1:] != line[:-1]))
+    return np.append(0, np.cumsum(np.add.reduceat(fresh, first[:-1], dtype=np.int64))), shingles[fresh]
+
+
+def _lists(first: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64)))
 
 
 def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """The common shingles, rarest first. One has at least its overall share in some batch, so small counts are left out."""
+    """The common shingles, rarest first. One has at least its overall share in some run, so small counts are left out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for _, _, s in _line_sets(batch["text"], width)]
-            shingles, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-            many = counts >= COMMON * counts.sum()
-            total = pa.array([None], pa.int64()), pa.array([int(counts.sum())], pa.int64())
-            yield pa.RecordBatch.from_arrays(list(total), ["shingle", "n"])
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[many].view(np.int64)), pa.array(counts[many])], ["shingle", "n"])
+            for *_, found in _line_shingles(batch["text"], width):
+                shingles, counts = np.unique(found, return_counts=True)
+                many = counts >= COMMON * len(found)
+                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([len(found)], pa.int64())], ["shingle", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(shingles[many].view(np.int64)), pa.array(counts[many])], ["shingle", "n"])
 
     counts = materialize(docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")), "line-counts")
     total = counts.where("shingle is null").agg(F.sum("n")).first()[0] or 0
@@ -58,43 +85,92 @@ def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _lines(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Every line's document and number, fingerprint and size of its set, and the shingles to join it on."""
+    """Every line's document and number, fingerprint and size of its set, and the shingles to join it on.
+
+    The common shingles are renamed to the greatest unsigned values, the most
+    frequent one last, so ascending order is the order of rarity. As signed values
+    they are the ones just below zero (see ``_is_common``).
+    """
     common = _common_shingles(docs, width)
     order = np.argsort(common)
-    ordered, rank = common[order], order + 1
+    ordered, renamed = common[order], (order - len(common)).astype(np.int64).view(np.uint64)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, tags = batch["id"].to_pylist(), batch["tag"].to_pylist()
-            rows = []
-            for text, line, s in _line_sets(batch["text"], width):
+            ids, tags = batch["id"].to_numpy(), batch["tag"].to_numpy()
+            for text, number, first, s in _line_shingles(batch["text"], width):
                 if len(ordered):
                     at = np.minimum(np.searchsorted(ordered, s), len(ordered) - 1)
-                    s = s[np.argsort(np.where(ordered[at] == s, rank[at], 0), kind="stable")]
-                first = len(s) - -(-percent * len(s) // 100) + 1
-                rows.append((ids[text], line << 32 | tags[text], int(mix(s).sum().view(np.int64)), int(mix(~s).sum().view(np.int64)), len(s), s[:first].view(np.int64)))
-            columns = zip(*rows, strict=True) if rows else [[]] * 6
-            types = [pa.int64()] * 5 + [pa.list_(pa.int64())]
-            names = ["id", "line", "a", "b", "size", "first"]
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names)
+                    s = np.where(ordered[at] == s, renamed[at], s)
+                first, s = _distinct(first, s)
+                sizes = np.diff(first)
+                joined = sizes + -percent * sizes // 100 + 1
+                place = np.arange(len(s)) - np.repeat(first[:-1], sizes)
+                columns = {
+                    "id": pa.array(ids[text]),
+                    "line": pa.array(number << 32 | tags[text]),
+                    "a": pa.array(np.add.reduceat(mix(s), first[:-1]).view(np.int64)),
+                    "b": pa.array(np.add.reduceat(mix(~s), first[:-1]).view(np.int64)),
+                    "size": pa.array(sizes),
+                    "first": _lists(np.append(0, np.cumsum(joined)), s[place < np.repeat(joined, sizes)]),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
 
     return materialize(docs.mapInArrow(profile, "id bigint, line bigint, a bigint, b bigint, size bigint, first array<bigint>"), "lines")
 
 
+def _is_common(shingle: Column) -> Column:
+    return shingle.between(-int(1 / COMMON), -1)
+
+
+def _shared_shingles(lines: DataFrame) -> DataFrame:
+    """The rows (shingle, node, size, place) of all different lines whose shingle is another's too.
+
+    Most shingles are some line's alone and end here, in the sort that brings
+    equal ones together. A common one would crowd a task; it goes past the sort,
+    as it is shared anyway.
+    """
+    nodes = lines.groupBy("a", "b").agg(F.min(F.struct("id", "line", "size", "first")).alias("node"))
+    rows = nodes.select("node.id", "node.line", "node.size", F.posexplode("node.first").alias("place", "shingle"))
+    equal = Window.partitionBy("shingle").orderBy("id", "line")
+    others = F.coalesce(F.lag("id").over(equal), F.lead("id").over(equal))
+    rare = rows.where(~_is_common(F.col("shingle"))).withColumn("other", others).where("other is not null").drop("other")
+    shared = rare.unionByName(rows.where(_is_common(F.col("shingle"))))
+    return materialize(shared.select("shingle", F.struct("id", "line").alias("node"), "size", "place"), "line-shingles")
+
+
+def _sketches(first: np.ndarray, shingles: np.ndarray) -> pa.Array:
+    """Each line's bitmap, in ``SKETCH_WORDS`` words: every shingle flips the bit that its hash names.
+
+    Two sets differ in at least as many shingles as their bitmaps in bits (Sandes
+    et al., 2020), so a pair with too many different bits needs no comparison.
+    """
+    word, bit = shingles >> np.uint64(6) & np.uint64(SKETCH_WORDS - 1), np.uint64(1) << (shingles & np.uint64(63))
+    words = [np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), first[:-1]) for i in range(SKETCH_WORDS)]
+    return _lists(np.arange(len(first)) * SKETCH_WORDS, np.stack(words, 1).ravel())
+
+
 def _full_sets(docs: DataFrame, places: DataFrame, width: int) -> DataFrame:
-    """(id, line, shingles) of the given lines, read again from their texts."""
+    """(node, shingles, sketch) of the given lines, read again from their texts."""
     wanted = places.groupBy("id", F.expr("line & 4294967295").alias("tag")).agg(F.collect_set(F.shiftright("line", 32)).alias("wanted"))
 
+    names = ["id", "line", "shingles", "sketch"]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, tags, wanted = batch["id"].to_pylist(), batch["tag"].to_pylist(), [set(w) for w in batch["wanted"].to_pylist()]
-            rows = [(ids[t], line << 32 | tags[t], s.view(np.int64)) for t, line, s in _line_sets(batch["text"], width) if line in wanted[t]]
-            columns = zip(*rows, strict=True) if rows else [[]] * 3
-            types = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["id", "line", "shingles"])
+            ids, tags, lists = batch["id"].to_numpy(), batch["tag"].to_numpy(), batch["wanted"]
+            wanted = np.repeat(np.arange(len(ids)), pc.list_value_length(lists).to_numpy()) << 32 | lists.flatten().to_numpy()
+            for text, number, first, s in _line_shingles(batch["text"], width):
+                chosen = np.isin(text << 32 | number, wanted)
+                if chosen.any():
+                    sizes = np.diff(first)
+                    first, s = _distinct(np.append(0, np.cumsum(sizes[chosen])), s[np.repeat(chosen, sizes)])
+                    line = number[chosen] << 32 | tags[text[chosen]]
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[text[chosen]]), pa.array(line), _lists(first, s), _sketches(first, s)], names)
 
-    found = docs.join(wanted.hint("merge"), ["id", "tag"]).mapInArrow(read, "id bigint, line bigint, shingles array<bigint>")
-    return materialize(found.dropDuplicates(["id", "line"]).select(F.struct("id", "line").alias("node"), "shingles"), "line-sets")
+    once = docs.groupBy("id", "tag").agg(F.first("text").alias("text"))
+    found = once.join(wanted.hint("merge"), ["id", "tag"]).mapInArrow(read, "id bigint, line bigint, shingles array<bigint>, sketch array<bigint>")
+    return materialize(found.select(F.struct("id", "line").alias("node"), "shingles", "sketch"), "line-sets")
 
 
 def _later(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -106,28 +182,37 @@ def _later(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _joinable(percent: int) -> Column:
-    """Whether two lines can be similar enough, if the shingle they are joined on is the first that they share."""
+    """Whether two lines can be similar enough, if the shingle they are joined on is the first that they share.
+
+    Goes by their sizes, by the shingle's places, and by how far their sketches differ.
+    """
     size = (F.col("size") + F.col("early_size")) * percent
     room = F.least(F.col("size") - F.col("place"), F.col("early_size") - F.col("early_place"))
-    return (100 * F.least("size", "early_size") >= percent * F.greatest("size", "early_size")) & (room * (100 + percent) >= size)
+    differ = reduce(add, [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("early_sketch")[i])) for i in range(SKETCH_WORDS)])
+    return (
+        (100 * F.least("size", "early_size") >= percent * F.greatest("size", "early_size"))
+        & (room * (100 + percent) >= size)
+        & (differ * (100 + percent) <= (F.col("size") + F.col("early_size")) * (100 - percent))
+    )
 
 
 def repeated_lines(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """(id, tag, lines): the numbers, from 0, of the lines to remove from each document that has some."""
     percent = round(100 * similarity)
     lines = _lines(docs, width, percent)
-    nodes = lines.groupBy("a", "b").agg(F.min(F.struct("id", "line")).alias("node"), F.first("size").alias("size"), F.first("first").alias("first"))
-    nodes = materialize(nodes, "line-nodes")
-    shingles = nodes.select("node", "size", F.posexplode("first").alias("place", "shingle"))
-    first = shingles.groupBy("shingle").agg(F.min(F.struct("node", "size", "place")).alias("early"), F.count("*").alias("n")).where("n > 1")
-    shared = materialize(shingles.join(first.hint("merge"), "shingle").drop("n"), "line-shingles")
+    shared = _shared_shingles(lines)
     sets = _full_sets(docs, shared.select("node.*").distinct(), width)
-    star = shared.select("node", "size", "place", F.col("early.node").alias("early"), F.col("early.size").alias("early_size"), F.col("early.place").alias("early_place"))
+    candidates = materialize(shared.join(sets.select("node", "sketch"), "node"), "line-candidates")
+    columns = ["node", "size", "place", "sketch"]
+    first = candidates.groupBy("shingle").agg(F.min(F.struct(*columns)).alias("early"))
+    star = candidates.join(first, "shingle").select(*columns, F.col("early.node").alias("early"), *(F.col(f"early.{c}").alias(f"early_{c}") for c in columns[1:]))
     found = materialize(_later(star.where((F.col("early") < F.col("node")) & _joinable(percent)).select("early", F.col("node").alias("late")), sets, percent), "line-copies")
-    left = shared.join(found, "node", "left_anti").select("shingle", "node", "size", "place")
-    early = shared.select("shingle", F.col("node").alias("early"), F.col("size").alias("early_size"), F.col("place").alias("early_place"))
-    rest = left.join(early, (left["shingle"] == early["shingle"]) & (F.col("early") < F.col("node")) & _joinable(percent))
-    found = found.unionByName(_later(rest.select("early", F.col("node").alias("late")), sets, percent)).withColumn("copy", F.lit(True))
+    left = candidates.join(found, "node", "left_anti")
+    early = candidates.select(F.col("shingle").alias("early_shingle"), F.col("node").alias("early"), *(F.col(c).alias(f"early_{c}") for c in columns[1:]))
+    rest = left.join(early, (F.col("shingle") == F.col("early_shingle")) & (F.col("early") < F.col("node")) & _joinable(percent))
+    more = materialize(_later(rest.select("early", F.col("node").alias("late")), sets, percent), "line-copies")
+    found = found.unionByName(more).withColumn("copy", F.lit(True))
+    nodes = lines.groupBy("a", "b").agg(F.min(F.struct("id", "line")).alias("node"))
     judged = nodes.join(found, "node", "left").select("a", "b", "node", "copy")
     removed = lines.drop("first").join(judged, ["a", "b"]).where(F.col("copy") | (F.struct("id", "line") != F.col("node")))
     return removed.groupBy("id", F.expr("line & 4294967295").alias("tag")).agg(F.sort_array(F.collect_set(F.shiftright("line", 32))).alias("lines"))
