@@ -84,15 +84,15 @@ VALIDATED_SCHEMA = T.StructType(
 def catalog_validation_quarantine_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the catalog into an accepted table and a quarantine table with reasons.
 
-    One pass writes both tables under ``out_dir``: ``status=accepted`` holds the
-    accepted rows and ``status=quarantined`` the others with their reason. The
-    result is the two tables read back together.
+    The tables are ``accepted`` and ``quarantined`` under ``out_dir``. The result
+    is both read back together.
     """
     out_dir = out_dir or new_folder(spark, "catalog-validation")
     checked = validate(_catalog(spark, tables_dir))
-    checked.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
-    back = spark.read.schema(VALIDATED_SCHEMA).parquet(out_dir)
-    return back.select(*TITLE_COLUMNS, "status", "reason")
+    tables = {status: f"{out_dir.rstrip('/')}/{status}" for status in ("accepted", "quarantined")}
+    for status, folder in tables.items():
+        checked.where(F.col("status") == status).write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(VALIDATED_SCHEMA).parquet(*tables.values())
 
 
 def catalog_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

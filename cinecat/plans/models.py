@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecat.functions.text import split_members
-from cinecat.sources.storage import read_table
+from cinecat.sources.storage import new_folder, read_table
 
 
 def labelled(catalog: DataFrame) -> DataFrame:
@@ -81,14 +81,15 @@ def genre_from_description_model_job(
     """Train on non-holdout rows, label every catalog row that has a description,
     and report the holdout accuracy next to the majority-label share.
 
-    The report is logged and, with ``metrics_dir``, written there as JSON.
+    The report is written as JSON to ``metrics_dir``, or to a new folder under the
+    session's checkpoint folder, and logged with its place.
     """
+    metrics_dir = metrics_dir or new_folder(spark, "genre-model-report")
     rows = labelled(read_table(spark, tables_dir, "catalog"))
     predictions = predict(train(rows), rows)
     accuracy = holdout_accuracy(predictions).first()["accuracy"]
     share = majority_share(rows).first()["majority_share"]
-    LOG.info("genre model: holdout accuracy %s, majority share %s", accuracy, share)
-    if metrics_dir:
-        report = spark.createDataFrame([(accuracy, share)], "holdout_accuracy double, majority_share double")
-        report.coalesce(1).write.mode("errorifexists").json(metrics_dir)
+    report = spark.createDataFrame([(accuracy, share)], "holdout_accuracy double, majority_share double")
+    report.coalesce(1).write.mode("errorifexists").json(metrics_dir)
+    LOG.info("genre model: holdout accuracy %s, majority share %s, written to %s", accuracy, share, metrics_dir)
     return predictions.select("ID", "predicted_genre", "in_holdout")

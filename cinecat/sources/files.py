@@ -17,10 +17,11 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 def write_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
     """Write a new Parquet table with one folder per value of ``partition_column`` (NULL its own).
 
-    Rows are only sorted within each task, never shuffled by the partition value,
-    so a year holding a third of all rows is still written by every task in parallel.
+    Rows of one value are brought together, so the number of files follows the
+    size of the table and not the number of tasks. Adaptive execution splits a
+    value that holds much of the table over several tasks.
     """
-    df.sortWithinPartitions(partition_column).write.mode("errorifexists").partitionBy(partition_column).parquet(path)
+    df.hint("rebalance", partition_column).write.mode("errorifexists").partitionBy(partition_column).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

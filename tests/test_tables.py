@@ -58,7 +58,7 @@ def test_quarantine_tables_split(spark, data_root, scratch):
     got = catalog_quality.catalog_validation_quarantine_job(spark, path, out)
     n = read_table(spark, path, "catalog").count()
     assert got.count() == n
-    assert os.path.isdir(os.path.join(out, "status=accepted")) and os.path.isdir(os.path.join(out, "status=quarantined"))
+    assert os.path.isdir(os.path.join(out, "accepted")) and os.path.isdir(os.path.join(out, "quarantined"))
 
 
 def test_plans_push_filters_and_prune_columns(spark, data_root):
