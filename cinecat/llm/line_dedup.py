@@ -215,7 +215,8 @@ def repeated_lines(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     nodes = lines.groupBy("a", "b").agg(F.min(F.struct("id", "line")).alias("node"))
     judged = nodes.join(found, "node", "left").select("a", "b", "node", "copy")
     removed = lines.drop("first").join(judged, ["a", "b"]).where(F.col("copy") | (F.struct("id", "line") != F.col("node")))
-    return removed.groupBy("id", F.expr("line & 4294967295").alias("tag")).agg(F.sort_array(F.collect_set(F.shiftright("line", 32))).alias("lines"))
+    numbers = F.sort_array(F.collect_set(F.shiftright("line", 32))).alias("lines")
+    return materialize(removed.groupBy("id", F.expr("line & 4294967295").alias("tag")).agg(numbers), "repeated-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
