@@ -5,13 +5,14 @@ Usernames always compare exactly: case-sensitive, white space significant.
 Passwords are stored as the signed-decimal MD5 digest (``signed_md5``).
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinecat.functions.digest import signed_md5
+from cinecat.operators.chains import chain_ends, jumps, reached
 from cinecat.plans.reference_sql import digest
 from cinecat.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, ROLES
-from cinecat.sources.storage import new_folder, read_table
+from cinecat.sources.storage import materialize, new_folder, read_table
 
 
 def digest_column(df: DataFrame, source: str, target: str) -> DataFrame:
@@ -148,93 +149,98 @@ def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _start_state(password) -> Column:
-    return F.struct(
-        password.alias("pw"),
-        F.lit(0).alias("applied"),
-        F.array().cast("array<bigint>").alias("ids"),
-    )
-
+def linked_changes(changes: DataFrame) -> DataFrame:
+    """Each distinct change that can apply, with the one that follows it if it does.
 
-def _apply_change(state, c) -> Column:
-    """One change: it applies when its old digest is the current password and it has a new secret."""
-    hit = (c["old_digest"] == state["pw"]) & c["new_secret"].isNotNull()
-    return F.when(
-        F.coalesce(hit, F.lit(False)),
-        F.struct(
-            c["new_digest"].alias("pw"),
-            (state["applied"] + 1).alias("applied"),
-            F.concat(state["ids"], F.array(c["change_id"])).alias("ids"),
-        ),
-    ).otherwise(state)
-
-
-def _apply_segment(state, seg) -> Column:
-    """A day's changes at once: look the current password up in the day's effect map."""
-    effect = F.try_element_at(seg["effect"], state["pw"])
-    return F.when(
-        effect.isNotNull(),
-        F.struct(
-            effect["pw"].alias("pw"),
-            (state["applied"] + effect["applied"]).alias("applied"),
-            F.concat(state["ids"], effect["ids"]).alias("ids"),
-        ),
-    ).otherwise(state)
-
-
-def day_effects(changes: DataFrame, segment_seconds: int = 86400) -> DataFrame:
-    """The composed effect of each username's changes of one UTC day.
-
-    A change only alters a password equal to its old digest, so a day's changes,
-    replayed in (requested_at, change_id) order, map each of the day's old
-    digests to a final password, a count and the applied ids, and leave every
-    other password alone. One row per (username, day) with that map; shorter
-    ``segment_seconds`` (such as an hour) bound the work per group further.
+    A change applies when its old digest is the current password. After it, the
+    next to apply is the first later change of the username whose old digest is
+    this one's new digest. So one pass over each (username, digest) in time order
+    finds all followers, and a username's changes spread over its digests.
+    Returns ``change_id, username, requested_at, old_digest, new_digest`` and
+    ``follower`` (its change_id and requested_at, or NULL).
     """
-    ch = _changes(changes).withColumn("_day", F.floor(F.unix_seconds("requested_at") / segment_seconds))
-    steps = F.array_sort(F.collect_list(F.struct("requested_at", "change_id", "old_digest", "new_digest", "new_secret")))
-    days = ch.groupBy("username", "_day").agg(steps.alias("steps"))
-    starts = F.array_distinct(F.filter(F.transform("steps", lambda c: c["old_digest"]), lambda d: d.isNotNull()))
-    outcomes = F.transform(starts, lambda v: F.aggregate(F.col("steps"), _start_state(v), _apply_change))
-    return days.select("username", "_day", F.map_from_arrays(starts, outcomes).alias("effect"))
+    able = _changes(changes).where(F.col("new_secret").isNotNull() & F.col("old_digest").isNotNull())
+    sides = F.array(
+        F.struct(F.col("old_digest").alias("digest"), F.lit(False).alias("sets")),
+        F.struct(F.col("new_digest").alias("digest"), F.lit(True).alias("sets")),
+    )
+    rows = able.drop("new_secret").withColumn("side", F.explode(sides)).select("*", "side.*").drop("side")
+    # Latest first: the last row seen that needs this digest is the next one in time.
+    # A change that keeps its password comes before itself here, so it doesn't follow itself.
+    latest_first = Window.partitionBy("username", "digest").orderBy(
+        F.desc("requested_at"), F.desc("change_id"), F.desc("sets")
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    needs = F.when(~F.col("sets"), F.struct("change_id", "requested_at"))
+    followed = rows.withColumn("follower", F.last(needs, ignorenulls=True).over(latest_first))
+    return materialize(followed.where("sets").drop("digest", "sets"), "linked-changes")
+
+
+def _first_changes(accounts: DataFrame, linked: DataFrame) -> DataFrame:
+    """``username, password, first``: the first change to apply to each stored password that one applies to."""
+    return (
+        linked.select("username", F.col("old_digest").alias("password"), "requested_at", "change_id")
+        .join(accounts.select("username", "password"), ["username", "password"], "left_semi")
+        .groupBy("username", "password")
+        .agg(F.min(F.struct("requested_at", "change_id")).alias("first"))
+    )
 
 
-def _by_day(a, b) -> Column:
-    return F.when(a["_day"] < b["_day"], -1).when(a["_day"] > b["_day"], 1).otherwise(0)
+def _change_jumps(linked: DataFrame) -> list[DataFrame]:
+    followed = linked.where(F.col("follower").isNotNull())
+    return jumps(followed.select(F.col("change_id").alias("node"), F.col("follower.change_id").alias("next")))
 
 
-def _replayed(accounts: DataFrame, changes: DataFrame, segment_seconds: int = 86400) -> DataFrame:
-    """Account rows with the fold of their username's changes in time order.
+def replay_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Final password of every account row after replaying its username's changes in order.
 
-    Changes are composed per (username, day) first (``day_effects``); each
-    account row then folds its username's day effects in day order. The work
-    per group is bounded by one user's changes in one day, and the array each
-    row folds by the number of days, so a username with a huge number of
-    changes is still spread over many tasks. The state holds the password, the
-    number of applied changes and their ids.
+    ``applied`` counts the changes that applied to the row. The time grows in
+    proportion to the changes, however many one username has.
     """
-    per_user = day_effects(changes, segment_seconds).groupBy("username").agg(
-        F.array_sort(F.collect_list(F.struct("_day", "effect")), _by_day).alias("days")
+    linked = linked_changes(changes)
+    starts = _first_changes(accounts, linked).select("username", "password", F.col("first.change_id").alias("node"))
+    final = linked.select(F.col("change_id").alias("last"), "new_digest")
+    ends = chain_ends(starts, _change_jumps(linked)).join(final, "last")
+    return accounts.select(*ACCOUNT_COLUMNS).join(ends, ["username", "password"], "left").select(
+        "name",
+        "type",
+        "username",
+        F.coalesce("new_digest", "password").alias("password"),
+        F.coalesce(F.col("steps") + 1, F.lit(0)).cast("int").alias("applied"),
     )
-    joined = accounts.select(*ACCOUNT_COLUMNS).join(per_user, "username", "left")
-    folded = F.aggregate(F.coalesce(F.col("days"), F.array()), _start_state(F.col("password")), _apply_segment)
-    return joined.select(*ACCOUNT_COLUMNS, folded.alias("final"))
 
 
-def replay_changes(accounts: DataFrame, changes: DataFrame, segment_seconds: int = 86400) -> DataFrame:
-    """Final password of every account row after replaying its username's changes in order."""
-    return _replayed(accounts, changes, segment_seconds).select(
-        "name", "type", "username", F.col("final.pw").alias("password"), F.col("final.applied").cast("int").alias("applied")
+def passwords_in_force(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every password that an account row of a known role ever had, and when.
+
+    Returns ``username, type, password, since, until``: in force from ``since``
+    (NULL: from the start) up to, but not including, ``until`` (NULL: to the end).
+    """
+    valid = accounts.where(F.col("type").isin(*ROLES) & F.col("password").isNotNull())
+    stored = valid.select("username", "type", "password").distinct()
+    linked = linked_changes(changes)
+    stored = stored.join(_first_changes(stored, linked), ["username", "password"], "left")
+    starts = stored.where(F.col("first").isNotNull()).select(F.col("first.change_id").alias("node"), "type")
+    applied = reached(starts, _change_jumps(linked)).join(linked.withColumnRenamed("change_id", "node"), "node")
+    never = F.lit(None).cast("timestamp")
+    return stored.select(
+        "username", "type", "password", never.alias("since"), F.col("first.requested_at").alias("until")
+    ).unionByName(
+        applied.select(
+            "username",
+            "type",
+            F.col("new_digest").alias("password"),
+            F.col("requested_at").alias("since"),
+            F.col("follower.requested_at").alias("until"),
+        )
     )
 
 
 def audit_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Outcome of each distinct change request when all are replayed in time order."""
-    applied = (
-        _replayed(accounts, changes)
-        .select(F.explode("final.ids").alias("change_id"))
-        .distinct()
-        .select("change_id", F.lit(True).alias("applied"))
+    linked = linked_changes(changes)
+    starts = _first_changes(accounts, linked).select(F.col("first.change_id").alias("node"))
+    applied = reached(starts, _change_jumps(linked)).select(
+        F.col("node").alias("change_id"), F.lit(True).alias("applied")
     )
     requests = changes.dropDuplicates(["change_id"]).select("change_id", "username", "requested_at", "new_secret")
     known = (

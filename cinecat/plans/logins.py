@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinecat.functions.digest import signed_md5
+from cinecat.plans.accounts import passwords_in_force
 from cinecat.plans.reference_sql import digest
 from cinecat.schema import ROLES
 from cinecat.sources.storage import materialize, read_table
@@ -295,6 +296,45 @@ def risk_scores(classified: DataFrame) -> DataFrame:
     )
 
 
+def _with_password_in_force(attempts: DataFrame, accounts: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+    """Join attempts to the accounts whose password at that moment they give; adds the account's ``type``."""
+    in_force = passwords_in_force(accounts, changes).withColumnRenamed("username", "_username")
+    match = (
+        (F.col("username") == F.col("_username"))
+        & (F.col("_digest") == F.col("password"))
+        & (F.col("since").isNull() | (F.col("since") <= F.col("attempted_at")))
+        & (F.col("until").isNull() | (F.col("attempted_at") < F.col("until")))
+    )
+    given = attempts.select("attempt_id", "username", "attempted_at", signed_md5("secret").alias("_digest"))
+    return given.join(in_force, match, how)
+
+
+def outcomes_point_in_time(attempts: DataFrame, accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The outcome of each distinct attempt by the password in force when it was made.
+
+    Repeated attempts and several matching accounts fold in one aggregate by attempt.
+    """
+    matched = _with_password_in_force(attempts, accounts, changes, "left")
+    roles = matched.groupBy("attempt_id", "username", "attempted_at").agg(
+        F.min("type").alias("low"), F.max("type").alias("high")
+    )
+    outcome = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.lit(REJECTED))
+    return roles.select("attempt_id", "username", "attempted_at", outcome.alias("outcome"))
+
+
+def dormant_accounts(attempts: DataFrame, accounts: DataFrame, changes: DataFrame, days: int = 90) -> DataFrame:
+    """Usernames of known roles without a login in the ``days`` up to the latest attempt, and their last login.
+
+    A login gives the password in force at its time. ``last_login_at`` is NULL for accounts never used.
+    """
+    latest = attempts.agg(F.unix_micros(F.max("attempted_at"))).first()[0]
+    logins = _with_password_in_force(attempts, accounts, changes, "inner")
+    last = logins.groupBy("username").agg(F.max("attempted_at").alias("last_login_at"))
+    users = accounts.where(F.col("type").isin(*ROLES)).select("username").distinct()
+    oldest = F.timestamp_micros(F.lit(None if latest is None else latest - days * 86_400_000_000).cast("long"))
+    return users.join(last, "username", "left").where(F.col("last_login_at").isNull() | (F.col("last_login_at") < oldest))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -347,6 +387,18 @@ def login_risk_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk_scores(classified_attempts(*_inputs(spark, tables_dir)))
 
 
+def login_outcomes_point_in_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every attempt by the password in force when it was made."""
+    tables = (read_table(spark, tables_dir, t) for t in ("login_attempts", "accounts", "password_changes"))
+    return outcomes_point_in_time(*tables)
+
+
+def dormant_accounts_job(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Accounts that nobody has logged in to for ``days`` days."""
+    tables = (read_table(spark, tables_dir, t) for t in ("login_attempts", "accounts", "password_changes"))
+    return dormant_accounts(*tables, days)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CREDENTIALS_SQL = (
