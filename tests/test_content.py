@@ -1,8 +1,11 @@
 """Actor components, near-duplicate descriptions, approximate aggregates and the
 genre model, checked against brute-force or exact versions."""
 
+import collections
+import math
 import os
 import re
+import unicodedata
 import zlib
 
 import pytest
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinecat.operators.components import connected_components
 from cinecat.plans import approx, content, models
+from cinecat.schema import TITLE_COLUMNS
 from cinecat.sources.storage import read_table
 from tests.reference import assert_same, normalized, spark_rows
 
@@ -166,3 +170,25 @@ def test_report_run_exports_each_listing(spark, data_root, scratch):
     assert rows["by_year_and_type"] == titles.by_year_and_type(catalog, 2020, "Movie").count()
     assert rows["releases_per_year"] == titles.releases_per_year(catalog).count()
     assert rows["genre_percentage"] == 1 and len(rows) == 6
+
+
+def test_ranked_search_matches_a_plain_computation(catalog):
+    rows = {tuple(r) for r in catalog.select(*TITLE_COLUMNS).collect()}
+    docs = []
+    for r in rows:
+        text = unicodedata.normalize("NFC", " ".join(t for t in (r[2], r[11]) if t is not None)).lower()
+        docs.append((r[0], r[2], collections.Counter(re.findall(r"[^\W_]+", text))))
+    mean = sum(sum(w.values()) for *_, w in docs) / len(docs)
+    expected = []
+    for search in content.RANKED_SEARCHES:
+        scores = []
+        for i, t, w in docs:
+            score = 0
+            for word in set(search.lower().split()):
+                n = sum(word in other for *_, other in docs) if w[word] else 0
+                weight = math.log(1 + (len(docs) - n + 0.5) / (n + 0.5))
+                score += weight * w[word] * 2.2 / (w[word] + 1.2 * (0.25 + 0.75 * sum(w.values()) / mean))
+            if round(score, 6) > 0:
+                scores.append((-round(score, 6), i is None, i or "", t is None, t or "", i, t))
+        expected += [(search, k + 1, s[5], s[6], -s[0]) for k, s in enumerate(sorted(scores)[:10])]
+    assert_same(spark_rows(content.ranked_search(catalog, content.RANKED_SEARCHES)), normalized(expected))
