@@ -7,11 +7,12 @@ A later record of an ID supersedes an earlier one: greatest delivered_at,
 then file_name, then line_no.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinecat.operators.versions import latest_per_key, version_history
+from cinecat.plans.titles import releases_per_year
 from cinecat.schema import TITLE_COLUMNS, TITLE_HEADER, TITLE_SCHEMA
 from cinecat.sources.csv import csv_field_count, delivered_records, first_csv_field, strip_line_end
 from cinecat.sources.storage import new_folder, read_table
@@ -72,25 +73,45 @@ def history(lines: DataFrame) -> DataFrame:
     return hist.select(*TITLE_COLUMNS, "valid_from", "valid_to", "is_current")
 
 
-def quarantine_lines(lines: DataFrame) -> DataFrame:
-    """Malformed delivered lines with the reason they are set aside.
+def line_fault() -> Column:
+    """Why a delivered line is malformed; NULL for a good one.
 
     Line 1 must be the header (a byte-order mark and a line-ending carriage
     return are ignored); other lines must not be blank and must hold twelve
     CSV fields with a non-empty first field.
     """
-    distinct = lines.dropDuplicates(["file_name", "line_no"])
     bare = strip_line_end(F.col("line"))
     header_ok = F.regexp_replace(bare, "^\ufeff", "") == F.lit(TITLE_HEADER)
     fields = csv_field_count(F.col("line"))
-    reason = (
+    return (
         F.when(F.col("line_no") == 1, F.when(~header_ok, "bad_header"))
         .when(bare == "", "blank")
         .when(fields < len(TITLE_COLUMNS), "too_few_fields")
         .when(fields > len(TITLE_COLUMNS), "too_many_fields")
         .when(first_csv_field(F.col("line")) == "", "missing_id")
     )
-    return distinct.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def quarantine_lines(lines: DataFrame) -> DataFrame:
+    """Malformed delivered lines with the reason they are set aside (see ``line_fault``)."""
+    distinct = lines.dropDuplicates(["file_name", "line_no"])
+    return distinct.select("file_name", "line_no", line_fault().alias("reason")).where(F.col("reason").isNotNull())
+
+
+def take_in_deliveries(catalog: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Take in delivered files in one run and return the renewed rows per release year.
+
+    Writes three tables under ``out_dir``: ``quarantine`` (bad data lines with their
+    reason), ``catalog`` (the good lines merged in) and ``release_counts``. Taking the
+    same files in again, on the merged catalog, gives the same tables.
+    """
+    spark = catalog.sparkSession
+    data = lines.where(F.col("line_no") > 1)
+    quarantine_lines(data).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    upsert(catalog, data.where(line_fault().isNull())).write.mode("errorifexists").parquet(f"{out_dir}/catalog")
+    counts = releases_per_year(spark.read.schema(TITLE_SCHEMA).parquet(f"{out_dir}/catalog"))
+    counts.write.mode("errorifexists").parquet(f"{out_dir}/release_counts")
+    return spark.read.parquet(f"{out_dir}/release_counts")
 
 
 def file_report(catalog: DataFrame, lines: DataFrame) -> DataFrame:
@@ -143,6 +164,12 @@ def catalog_delivery_upsert_job(spark: SparkSession, tables_dir: str, out_dir: s
     return spark.read.schema(TITLE_SCHEMA).parquet(out_dir)
 
 
+def catalog_delivery_run_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set bad delivered lines aside, merge the good ones into the catalog and renew the per-year counts."""
+    catalog, lines = read_table(spark, tables_dir, "catalog"), read_table(spark, tables_dir, "catalog_lines")
+    return take_in_deliveries(catalog, lines, out_dir or new_folder(spark, "delivery-run"))
+
+
 def catalog_delivery_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every delivered ID as new, changed or unchanged."""
     return delivery_changes(*_inputs(spark, tables_dir))

@@ -5,6 +5,8 @@ Every column of the catalog is text, and the queries compare it as text unless
 they say otherwise: '10' < '7' as a rating, and ' 2020' is not '2020'.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,7 @@ from cinecat.functions.text import like_contains, split_members
 from cinecat.operators.basic import greater_than, in_range, preview, sort_desc
 from cinecat.plans.reference_sql import percent, year_int
 from cinecat.sources import files, tables
+from cinecat.sources.csv import read_csv
 from cinecat.sources.storage import new_folder, read_table
 
 BY_YEAR_COLUMNS = ["ID", "Title", "Type", "release_year", "Genre"]
@@ -28,8 +31,17 @@ def _string_schema(columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "catalog")
+def catalog(spark: SparkSession, source: str) -> DataFrame:
+    """The catalog that a listing runs on.
+
+    ``source`` is a folder of Parquet tables, CSV files (a path or pattern ending in
+    ``.csv`` or ``.csv.gz``), or the name of a managed table.
+    """
+    if source.endswith((".csv", ".csv.gz")):
+        return read_csv(spark, source)
+    if re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", source) and spark.catalog.tableExists(source):
+        return spark.table(source)
+    return read_table(spark, source, "catalog")
 
 
 # ---------------------------------------------------------------- listings
