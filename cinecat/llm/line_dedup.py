@@ -1,6 +1,7 @@
 """Lines that repeat across documents, removed by an exact set-similarity join.
 
-A line is the set of its word shingles. With all shingles in one order, rarest
+A line is the set of its word shingles; one with fewer words than a shingle has its
+whole sequence of words as its only one. With all shingles in one order, rarest
 first, two sets of a given similarity must share one of their first few shingles,
 at places that leave room for enough others (Chaudhuri et al., 2006; Xiao et al.,
 2008). So lines are joined on few and rare shingles, filtered by place and length,
@@ -32,8 +33,9 @@ _LINE_FEED = 10
 
 
 def _line_shingles(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """The shingles of every line of at least ``width`` words, run by run.
+    """The shingles of every line that has words, run by run.
 
+    A line of fewer than ``width`` words has its whole sequence as its one shingle.
     Yields each line's text and number, where its shingles begin (with one entry
     more than there are lines), and all shingles in order, repeated ones included.
     """
@@ -41,13 +43,17 @@ def _line_shingles(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np
         breaks = np.flatnonzero(data == _LINE_FEED) + 1
         starts = np.union1d(offsets[:-1], breaks[breaks < len(data)]) if len(data) else offsets[:0]
         words = Words(data, np.append(starts, len(data)), WHITE_SPACE)
-        joined = join_hashes(words.hashes, width)
-        lines = np.flatnonzero(np.diff(words.first) >= width)
+        counts = np.diff(words.first)
+        joined = join_hashes(np.append(words.hashes, np.zeros(width - 1, np.uint64)), width)
+        for n in range(1, width):
+            at = words.first[:-1][counts == n]
+            joined[at] = join_hashes(words.hashes[at[:, None] + np.arange(n)].ravel(), n)[::n]
+        lines = np.flatnonzero(counts)
         if len(lines):
             starts = starts[lines]
             owner = np.searchsorted(offsets, starts, "right") - 1
             number = np.searchsorted(breaks, starts, "right") - np.searchsorted(breaks, offsets[owner], "right")
-            sizes = words.first[lines + 1] - words.first[lines] - width + 1
+            sizes = np.maximum(counts[lines] - width + 1, 1)
             first = np.append(0, np.cumsum(sizes))
             yield begin + owner, number, first, joined[np.arange(first[-1]) + np.repeat(words.first[lines] - first[:-1], sizes)]
 
@@ -104,7 +110,8 @@ def _lines(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     s = np.where(ordered[at] == s, renamed[at], s)
                 first, s = _distinct(first, s)
                 sizes = np.diff(first)
-                joined = sizes + -percent * sizes // 100 + 1
+                # A different set has a shingle more or less, so small sets are similar enough to equal ones only, and join on none.
+                joined = np.where(100 * sizes >= percent * (sizes + 1), sizes + -percent * sizes // 100 + 1, 0)
                 place = np.arange(len(s)) - np.repeat(first[:-1], sizes)
                 columns = {
                     "id": pa.array(ids[text]),
@@ -224,8 +231,8 @@ def drop_repeated_lines(docs: DataFrame, width: int = 5, similarity: float = 0.8
 
     ``docs`` has ``doc_id`` and ``text``; lines end at line feeds, and go by
     doc_id (none last), then by their order. A line is removed if an earlier line
-    has at least ``similarity`` with it, over shingles of ``width`` words; shorter
-    lines stay. Rows that repeat an id and a text are one document, and lose the
+    has at least ``similarity`` with it, over shingles of ``width`` words; a shorter
+    line is removed if an earlier one has the same words. Blank lines stay. Rows that repeat an id and a text are one document, and lose the
     same lines. Returns the columns of ``docs`` with the remaining text, and
     ``removed_lines``, their numbers from 0, in place of a column of that name.
     """
