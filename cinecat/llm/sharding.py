@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinecat.llm.rows import kept_rows, row_partition, row_place, with_results
-from cinecat.sources.storage import read_table
+from cinecat.sources.storage import materialize, read_table
 
 #: Rows of a shard that one task puts in order, as long as there are at most MOST_PARTS blocks.
 BLOCK_ROWS = 100_000
@@ -107,9 +107,15 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
-    """Deal all documents to shards of equal row counts; returns each row's place and what identifies it."""
+    """Write all documents to shards of equal row counts; returns each row's place there and what identifies it."""
+    dealt = materialize(shuffle_into_shards(read_table(spark, tables_dir, "documents"), shards), "shards")
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law")
+    return dealt.select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(docs, shards).withColumn("grown_shard", F.lit(None).cast("int"))

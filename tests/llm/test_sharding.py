@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 from math import comb
+from zlib import crc32
 
-from cinecat.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
+from cinecat.llm import sharding
+from cinecat.llm.sharding import communication_matrix, hypergeometric, sharded_documents, shuffle_into_shards
 
 
 def test_draws_follow_the_hypergeometric_distribution():
@@ -42,6 +44,16 @@ def test_every_row_may_land_anywhere(spark):
     assert len(seen) == 16 and max(seen.values()) < 25
 
 
+def test_shards_hold_whole_documents(spark, sf001, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda *args: dealt.append(shuffle_into_shards(*args)) or dealt[0])
+    found = sharded_documents(spark, sf001, 7).collect()
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    assert dealt[0].columns == [*docs.columns, "shard", "slot"]
+    texts = Counter((r["doc_id"], len((r["text"] or "").encode()) + 16, crc32((r["text"] or "").encode())) for r in docs.collect())
+    assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in found) == texts
+
+
 def test_fewer_rows_than_shards(spark):
     assert shuffle_into_shards(spark.range(0), 3).count() == 0
     assert sorted(r["shard"] for r in shuffle_into_shards(spark.range(2), 3).collect()) == [0, 1]
