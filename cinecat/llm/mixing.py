@@ -11,11 +11,11 @@ takes and documents together.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinecat.llm.rows import kept_rows, row_partition, with_results
-from cinecat.sources.storage import read_table
+from cinecat.sources.storage import materialize, read_table
 
 #: Words of a block.
 BLOCK_WORDS = 128
@@ -135,15 +135,18 @@ def mix_plan(rows: DataFrame, shards: int = 64, seed: int = 0) -> tuple[DataFram
     return taken, sources
 
 
-def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix as documents: a row for each time that a document, or a part of it, is taken.
+def _word_count(text: str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
-    ``docs`` has ``text`` and ``source``; all columns are returned. A document of
-    which every block is taken keeps its text as it is; otherwise the words taken
-    are joined by spaces. Documents without words have no share in the mix.
-    """
-    rows = kept_rows(docs, "mix-rows")
-    taken, _ = mix_plan(_sized(rows))
+
+def _sized(rows: DataFrame, *columns: str) -> DataFrame:
+    """(row, name, size) of ``kept_rows``, as ``mix_plan`` reads them several times, and further columns of the record."""
+    sizes = rows.select("row", F.col("record.source").alias("name"), _word_count("record.text").alias("size"), *(f"record.{c}" for c in columns))
+    return materialize(sizes, "mix-sizes")
+
+
+def _taken_texts(rows: DataFrame, taken: DataFrame, columns: list[str]) -> DataFrame:
+    """(row, record): the documents of the mix, each with the row that it is taken from."""
     used = taken.withColumn("copies", F.expr("array_max(transform(pieces, p -> p.uses))")).where("copies > 0")
     copies = rows.join(used.hint("merge"), "row").withColumn("copy", F.explode(F.expr("sequence(1L, copies)")))
     words = F.when(F.expr("exists(pieces, p -> p.uses < copy)"), F.regexp_extract_all("record.text", F.lit(_WORD), F.lit(0)))
@@ -151,24 +154,33 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     piece = f"pieces[(i + {BLOCK_WORDS} - pieces[0].words) div {BLOCK_WORDS}]"
     part = f"array_join(filter(words, (w, i) -> {piece}.uses >= copy), ' ')"
     text = F.coalesce(F.expr(part), F.col("record.text"))  # without words, all of the text is taken
-    return copies.withColumn("words", words).select(*with_results([c for c in docs.columns if c != "text"], {"text": text})).select(*docs.columns)
+    record = F.struct(*with_results([c for c in columns if c != "text"], {"text": text}))
+    return copies.withColumn("words", words).select("row", record.alias("record"))
 
 
-def _sized(rows: DataFrame) -> DataFrame:
-    count = F.coalesce(F.regexp_count(F.col("record.text"), F.lit(_WORD)), F.lit(0)).cast("long")
-    return rows.select("row", F.col("record.source").alias("name"), count.alias("size"))
+def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The mix as documents: a row for each time that a document, or a part of it, is taken.
+
+    ``docs`` has ``text`` and ``source``; all columns are returned. A document of
+    which every block is taken keeps its text as it is; otherwise the words taken
+    are joined by spaces. Documents without words have no share in the mix.
+    """
+    rows = kept_rows(docs, "mix-rows")
+    taken, _ = mix_plan(_sized(rows))
+    return _taken_texts(rows, taken, docs.columns).select("record.*").select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mix all documents; returns each document's size and how many of its words the mix takes."""
-    count = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.col("source").alias("name"), count.alias("size"))
-    rows = kept_rows(docs, "mix-sizes").select("row", "record.*")
-    taken, sources = mix_plan(rows)
+    """Write the mix of all documents; returns each document's size and how many of its words are in the mix."""
+    docs = read_table(spark, tables_dir, "documents")
+    rows = kept_rows(docs, "mix-rows")
+    sized = _sized(rows, "doc_id")
+    taken, sources = mix_plan(sized)
+    mix = materialize(_taken_texts(rows, taken, docs.columns), "mix")
+    found = mix.groupBy("row").agg(F.sum(_word_count("record.text")).alias("taken"))
     totals = spark.createDataFrame([(s.name, s.size, s.target) for s in sources], "name string, source_size long, target double")
-    words = F.expr("aggregate(pieces, 0L, (total, p) -> total + p.words * p.uses)")
     return (
-        rows.join(F.broadcast(totals), rows["name"].eqNullSafe(totals["name"]))
-        .join(taken, "row", "left")
-        .select("doc_id", "size", "source_size", "target", F.coalesce(words, F.lit(0)).alias("taken"))
+        sized.join(F.broadcast(totals), sized["name"].eqNullSafe(totals["name"]))
+        .join(found, "row", "left")
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from cinecat.llm import mixing
 from cinecat.llm.mixing import _block_uses, mix_sources, mixed_documents, source_targets
 
 
@@ -35,6 +36,14 @@ def test_sources_meet_their_targets(spark, data_root):
     assert sorted(map(tuple, mixed_documents(spark, f"{data_root}/sf0.01").collect())) == sorted(map(tuple, rows))
 
 
+def test_taken_words_are_counted_in_the_mix(spark, sf001, monkeypatch):
+    build = mixing._taken_texts
+    assert any(r["taken"] for r in mixed_documents(spark, sf001).collect())
+    monkeypatch.setattr(mixing, "_taken_texts", lambda *args: build(*args).limit(0))
+    rows = mixed_documents(spark, sf001).collect()
+    assert len(rows) == spark.read.parquet(f"{sf001}/documents.parquet").count() and not any(r["taken"] for r in rows)
+
+
 def test_documents_taken_whole_keep_their_text(spark):
     rows = [(1, "a  b\nc", "s", 1), (2, None, "s", 1), (3, "", None, 1), (4, "w " * 5000, None, 1), (5, "x y", "t", 1)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, row int")
