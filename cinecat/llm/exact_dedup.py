@@ -13,9 +13,10 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinecat.llm.rows import kept_rows
 from cinecat.llm.words import WHITE_SPACE
 from cinecat.sources.storage import materialize, read_table
 
@@ -108,14 +109,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
             digests = [hashlib.sha256(_content(t)).hexdigest() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["length"], pa.array(digests, pa.string())], ["id", "points", "text_sha256"])
 
-    rows = docs.select("doc_id", length.alias("length"), "text").mapInArrow(digest, f"id {ids}, points bigint, text_sha256 string")
-    joined = rows.join(groups, F.col("text_sha256") == F.col("sha256"))
-    same = Window.partitionBy("text_sha256", "id").orderBy(F.desc("points"))
-    return joined.select(
+    digests = docs.select("doc_id", length.alias("length"), "text").mapInArrow(digest, f"id {ids}, points bigint, text_sha256 string")
+    rows = kept_rows(digests, "exact-dedup-rows").select("row", "record.*")
+    # The row that stays is settled before the join: nothing that follows needs a text's rows in one task, so a large group can be split.
+    best = F.min(F.struct(-F.col("points"), F.col("id").isNull(), "id", "row"))
+    stays = rows.groupBy(F.col("text_sha256").alias("sha256")).agg(best["row"].alias("stays"))
+    settled = materialize(groups.join(stays, "sha256"), "exact-dedup-groups")
+    return rows.join(settled, F.col("text_sha256") == F.col("sha256")).select(
         F.col("id").alias("doc_id"),
         F.col("doc_id").alias("keep_id"),
         F.col("rows").alias("group_size"),
-        (F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("points") == F.col("length")) & (F.row_number().over(same) == 1)).alias("kept"),
+        (F.col("row") == F.col("stays")).alias("kept"),
         "text_sha256",
     )
 

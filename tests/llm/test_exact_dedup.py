@@ -32,5 +32,12 @@ def test_groups_of_equal_texts(spark, monkeypatch, table_bytes):
     assert sorted(map(tuple, found.collect()), key=str) == _expected(rows)
 
 
+def test_a_large_group_can_be_split(spark):
+    # A window after the join would need all rows of a text in one task.
+    found = exact_duplicates(spark.createDataFrame(ROWS, "doc_id long, text string, length string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Window" not in plan
+
+
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
