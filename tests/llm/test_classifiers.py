@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cinecat.llm.labels import labelled_sample
 from cinecat.llm.quality import document_quality, keep_good, measure, score_quality, train_quality
 from cinecat.llm.toxicity import fit_toxicity, score_toxicity, toxic_documents, train_toxicity
 
@@ -43,6 +44,13 @@ def _holds_out(spark, data_root, job, label, folds, fold, least):
     assert len(right) > 100 and np.mean(right) >= least
 
 
+def test_a_repeated_id_is_sampled_once(spark):
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, "b"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, quality int")
+    sample, counts = labelled_sample(docs, labels, "quality", 2)
+    assert sample.to_pylist() == [{"text": "text 0", "label": 1}, {"text": "b", "label": 0}, {"text": None, "label": 0}] and counts == {0: 2, 1: 1}
+
+
 ODD = [(None, None, "x"), (1, "", None), (1, "", None), (2, "word " * 50_000, "x")]
 
 
