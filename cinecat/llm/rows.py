@@ -1,6 +1,6 @@
 """Rows with an identity of their own, for jobs that decide on rows and then act on them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinecat.sources.storage import materialize
@@ -27,6 +27,31 @@ def row_place() -> Column:
     return F.expr("row & 8589934591")
 
 
+def placed_rows(df: DataFrame, group: str, order: list[str], label: str) -> DataFrame:
+    """Give each row its place in its group, from 0 and without gaps, in the given order.
+
+    Returns (``record``, ``place``, ``size``, ``first``): the columns of ``df``, the
+    place, the group's number of rows, and a number of the group that ascends with
+    ``group``, nulls first. A large group is sorted and numbered by many tasks:
+    places go on from its rows in the partitions before. Each partition's rows of a
+    group are one key in the join, so no key grows with the group.
+    """
+    rows = kept_rows(df.orderBy(group, *order), label)
+    keyed = rows.withColumn("group", F.col(f"record.{group}")).withColumn("part", row_partition())
+    parts = keyed.groupBy("group", "part").agg(F.count("*").alias("n"), F.min("row").alias("begin"))
+    whole = Window.partitionBy("group")
+    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        F.col("group").alias("of_group"),
+        F.col("part").alias("of_part"),
+        (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("begin")).alias("shift"),
+        F.sum("n").over(whole).alias("size"),
+        F.min("begin").over(whole).alias("first"),
+    )
+    joined = keyed.join(parts, (F.col("part") == F.col("of_part")) & F.col("group").eqNullSafe(F.col("of_group")))
+    return materialize(joined.select("record", (F.col("row") + F.col("shift")).alias("place"), "size", "first"), label)
+
+
 def with_results(columns: list[str], results: dict[str, Column]) -> list[Column]:
     """The fields ``columns`` of ``record``, then the results.
 
