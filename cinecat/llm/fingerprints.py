@@ -62,9 +62,8 @@ def _smallest(hashes: Column) -> Column:
 
 def _densified(bins: Column) -> Column:
     """The bins with each empty one filled from another; as they are if all are empty."""
-    filled = F.filter(bins, lambda v: v.isNotNull())
 
-    def borrow(held: Column) -> Column:
+    def borrow(held: Column, filled: Column) -> Column:
         def value(v: Column, i: Column) -> Column:
             tries = (F.get(held, F.xxhash64(i, F.lit(t)).bitwiseAND(BINS - 1).cast("int")) for t in range(TRIES))
             nearest = F.array_min(F.transform(filled, lambda x: F.struct(F.xxhash64(F.shiftright(x, _BELOW), i).alias("rank"), x.alias("x"))))
@@ -72,7 +71,7 @@ def _densified(bins: Column) -> Column:
 
         return F.transform(held, value)
 
-    return _bind(bins, borrow)
+    return _bind(bins, lambda held: _bind(F.filter(held, lambda v: v.isNotNull()), lambda filled: borrow(held, filled)))
 
 
 def fingerprint(text: Column, width: int = 5) -> Column:
