@@ -406,7 +406,7 @@ _CREDENTIALS_SQL = (
     "min(type) AS type, min(name) AS name FROM (SELECT DISTINCT username, password, type, name FROM accounts "
     "WHERE type IN ('User', 'Admin') AND password IS NOT NULL AND username IS NOT NULL) GROUP BY username, password)"
 )
-_CLASSIFIED_SQL = (
+CLASSIFIED_SQL = (
     f"WITH {_CREDENTIALS_SQL}, d AS (SELECT DISTINCT * FROM login_attempts), "
     f"c AS (SELECT d.*, CASE WHEN cred.types = 1 THEN cred.type ELSE 'Rejected' END AS outcome "
     f"FROM d LEFT JOIN cred ON d.username = cred.username AND {digest('d.secret')} = cred.password) "
@@ -417,15 +417,15 @@ LOGIN_CLASSIFICATION_SQL = (
     f"LEFT JOIN cred ON a.username = cred.username AND {digest('a.secret')} = cred.password"
 )
 LOGIN_OUTCOMES_PER_USER_SQL = (
-    _CLASSIFIED_SQL + "SELECT username, count(*) AS attempts, count(*) FILTER (WHERE outcome <> 'Rejected') AS accepted, "
+    CLASSIFIED_SQL + "SELECT username, count(*) AS attempts, count(*) FILTER (WHERE outcome <> 'Rejected') AS accepted, "
     "count(*) FILTER (WHERE outcome = 'Rejected') AS rejected FROM c WHERE username IS NOT NULL GROUP BY username"
 )
 LOGIN_OUTCOMES_HOURLY_SQL = (
-    _CLASSIFIED_SQL + "SELECT date_trunc('hour', timezone('UTC', attempted_at)) AS hour_start, outcome, "
+    CLASSIFIED_SQL + "SELECT date_trunc('hour', timezone('UTC', attempted_at)) AS hour_start, outcome, "
     "count(*) AS attempts FROM c GROUP BY 1, 2"
 )
 FAILED_LOGIN_STREAKS_SQL = (
-    _CLASSIFIED_SQL + ", o AS (SELECT username, attempted_at, outcome = 'Rejected' AS rej, "
+    CLASSIFIED_SQL + ", o AS (SELECT username, attempted_at, outcome = 'Rejected' AS rej, "
     "row_number() OVER (PARTITION BY username ORDER BY attempted_at, attempt_id) - "
     "row_number() OVER (PARTITION BY username, outcome = 'Rejected' ORDER BY attempted_at, attempt_id) AS grp "
     "FROM c WHERE username IS NOT NULL) "
@@ -434,7 +434,7 @@ FAILED_LOGIN_STREAKS_SQL = (
     "FROM o WHERE rej GROUP BY username, grp HAVING count(*) >= 5"
 )
 BRUTE_FORCE_WINDOWS_SQL = (
-    _CLASSIFIED_SQL + ", w AS (SELECT username, timezone('UTC', to_timestamp(floor(epoch(attempted_at) / 600) * 600)) AS ws "
+    CLASSIFIED_SQL + ", w AS (SELECT username, timezone('UTC', to_timestamp(floor(epoch(attempted_at) / 600) * 600)) AS ws "
     "FROM c WHERE outcome = 'Rejected' AND username IS NOT NULL) "
     "SELECT username, ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, count(*) AS rejected "
     "FROM w GROUP BY username, ws HAVING count(*) >= 20"
@@ -446,7 +446,7 @@ TOP_ATTEMPTED_USERNAMES_SQL = (
     "attempts / (SELECT count(*) FROM d) AS share FROM c ORDER BY attempts DESC, username LIMIT 10"
 )
 DAILY_ACTIVE_ACCOUNTS_SQL = (
-    _CLASSIFIED_SQL + "SELECT CAST(timezone('UTC', attempted_at) AS DATE) AS day, "
+    CLASSIFIED_SQL + "SELECT CAST(timezone('UTC', attempted_at) AS DATE) AS day, "
     "count(DISTINCT username) AS active_accounts FROM c WHERE outcome <> 'Rejected' GROUP BY 1"
 )
 LATE_ATTEMPT_REPORT_SQL = (

@@ -1,5 +1,8 @@
 """Reading catalog deliveries: quoted CSV, positional delimited text and raw lines."""
 
+import codecs
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,10 @@ CSV_OPTIONS = {
 }
 
 
+#: Names of files that Spark unpacks while reading.
+COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
+
+
 def read_csv(spark: SparkSession, path, schema: T.StructType = TITLE_SCHEMA) -> DataFrame:
     """Scan CSV files with a header into string columns.
 
@@ -48,11 +55,12 @@ def read_delimited(
 def exact_lines(spark: SparkSession, path) -> DataFrame:
     """Lines of text files split only at '\\n', with a leading byte-order mark kept.
 
-    The line reader drops a mark at the start of a file. A file whose size
-    exceeds the bytes of its lines and newlines by two or three had one, and it
-    is put back on the file's first line: the earliest row read from the split
-    that starts the file. Files stay splittable; the check costs a second scan
-    of the files, aggregated to one small row per file (broadcast back).
+    The line reader drops a mark at the start of a file. A plain file whose size
+    exceeds the bytes of its lines and newlines by two or three had one; of a
+    compressed file the first unpacked bytes are looked at. The mark is put back on
+    the file's first line: the earliest row read from the split that starts the file.
+    Files stay splittable; the check costs a second scan of the files, aggregated to
+    one small row per file (broadcast back).
     """
     raw = (
         spark.read.option("lineSep", "\n").option("encoding", "UTF-8").text(path)
@@ -69,7 +77,13 @@ def exact_lines(spark: SparkSession, path) -> DataFrame:
         F.sum(F.octet_length("value") + 1).alias("_bytes"),
         F.min(F.when(F.col("_block") == 0, F.col("_seq"))).alias("_first"),
     )
-    marked = per_file.where(F.col("_size") - F.col("_bytes") >= 2).select("_file", "_first")
+    packed = F.col("_file").rlike(COMPRESSED)
+    marked = per_file.where(~packed & (F.col("_size") - F.col("_bytes") >= 2)).select("_file", "_first")
+    files = [r["_file"] for r in raw.where(packed).select("_file").distinct().collect()]
+    if files:
+        with ThreadPoolExecutor(16) as pool:
+            found = [(f,) for f, mark in zip(files, pool.map(lambda f: _starts_with_mark(spark, f), files), strict=True) if mark]
+        marked = marked.unionByName(per_file.join(spark.createDataFrame(found, "_file string"), "_file").select("_file", "_first"))
     joined = raw.join(marked, "_file", "left")
     restored = F.when(F.col("_seq") == F.col("_first"), F.concat(F.lit("\ufeff"), F.col("value"))).otherwise(
         F.col("value")
@@ -77,6 +91,19 @@ def exact_lines(spark: SparkSession, path) -> DataFrame:
     return joined.select(restored.alias("value"))
 
 
+def _starts_with_mark(spark: SparkSession, file: str) -> bool:
+    """Whether the unpacked text of a compressed file starts with a byte-order mark. Reads its first bytes only."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(spark._jvm.java.net.URI(file))
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+        text = codec.createInputStream(stream) if codec else stream
+        return all(text.read() == byte for byte in codecs.BOM_UTF8)
+    finally:
+        stream.close()
+
+
 def split_positional(value: Column, columns, sep: str, null_text: str, frame: DataFrame) -> DataFrame:
     """Select ``columns`` from ``frame`` by splitting the text ``value`` at every ``sep``."""
     fields = F.split(value, _regex_literal(sep), -1)
