@@ -1,10 +1,14 @@
 """Streaming login jobs: classification, hourly outcome counts with a side
-output for late attempts, and brute-force alerts."""
+output for late attempts, and brute-force alerts.
+
+The streams log what they judged, and repeats are left out when a log is read. So
+they keep no state, and no attempt is lost because others were ahead of it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecat.plans.logins import REJECTED, classify
+from cinecat.plans.logins import REJECTED, brute_force_windows, classify, outcomes_hourly, utc_floor
 from cinecat.schema import LOGIN_ATTEMPT_SCHEMA
 from cinecat.streaming.runner import file_sink, file_stream, run_available
 
@@ -37,80 +41,43 @@ def run_classification(
     return spark.read.parquet(output_dir).dropDuplicates(["attempt_id"])
 
 
-def real_attempts(timed: DataFrame, event_time: str) -> DataFrame:
-    """Drop clock ticks (rows without attempt_id) after event time has seen them.
-
-    The predicate refers to the event-time column, so the optimizer keeps it
-    above the watermark instead of pushing it below, and ticks still move the
-    watermark forward.
-    """
-    return timed.where(F.when(F.col(event_time).isNotNull(), F.col("attempt_id").isNotNull()))
-
-
-def _late_after_hour(hours_after_end: int = 1):
-    hour_start = F.window("attempted_at", "1 hour").start
-    return F.col("received_at") >= hour_start + F.expr(f"INTERVAL {1 + hours_after_end} HOURS")
-
-
-def hourly_outcome_stream(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Counted attempts per UTC hour and outcome, each hour emitted once when finished.
-
-    An attempt arriving an hour or more after its hour ended is late and not
-    counted. On-time attempts are at most two hours older than the newest
-    attempt time seen, so a three-hour watermark never drops them.
-    """
-    timed = attempts.withWatermark("attempted_at", "3 hours")
-    real = real_attempts(timed.dropDuplicatesWithinWatermark(["attempt_id"]), "attempted_at")
-    on_time = real.where(~_late_after_hour())
-    classified = classify(on_time, accounts)
-    counts = classified.groupBy(F.window("attempted_at", "1 hour").alias("w"), "outcome").agg(
-        F.count(F.lit(1)).alias("attempts")
-    )
-    return counts.select(F.col("w.start").alias("hour_start"), "outcome", "attempts")
-
-
-def late_attempt_stream(attempts: DataFrame) -> DataFrame:
-    """The side output: attempts that arrived too late to be counted in their hour."""
-    real = attempts.where(F.col("attempt_id").isNotNull())
-    deduped = real.withWatermark("received_at", "1 day").dropDuplicatesWithinWatermark(["attempt_id"])
-    return deduped.where(_late_after_hour())
+def _end(seconds: int):
+    """End of the attempt's span of ``seconds``, aligned to the hour."""
+    return utc_floor("attempted_at", seconds) + F.make_dt_interval(secs=F.lit(seconds))
 
 
 def run_hourly_outcomes(
-    spark: SparkSession, source_dir: str, accounts: DataFrame, output_dir: str, late_dir: str, checkpoint_root: str
+    spark: SparkSession, source_dir: str, accounts: DataFrame, log_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Maintain finished hourly counts in ``output_dir`` and late attempts in ``late_dir``."""
-    attempts = attempt_stream(spark, source_dir)
-    run_available(file_sink(hourly_outcome_stream(attempts, accounts), output_dir, f"{checkpoint_root}/hourly"))
-    run_available(file_sink(late_attempt_stream(attempt_stream(spark, source_dir)), late_dir, f"{checkpoint_root}/late"))
-    return spark.read.parquet(output_dir)
+    """Judge each new attempt once and log it in ``log_dir``; returns the hourly counts so far.
 
+    An attempt that arrives an hour or more after its hour ended is late: it goes to
+    the log's folder ``late=true`` and isn't counted. That goes by the attempt's own
+    two times alone, so attempts count whatever order their files come in.
+    """
+    attempts = classify(file_stream(spark, source_dir, LOGIN_ATTEMPT_SCHEMA, files_per_batch), accounts)
+    late = F.col("received_at") >= _end(3600) + F.expr("INTERVAL 1 HOUR")
+    logged = attempts.select("attempt_id", "username", "attempted_at", "received_at", "outcome", late.alias("late"))
+    writer = logged.writeStream.partitionBy("late").option("checkpointLocation", checkpoint_dir)
+    run_available(writer.format("parquet").option("path", log_dir))
+    return outcomes_hourly(logged_attempts(spark, log_dir, late=False))
 
-def brute_force_stream(attempts: DataFrame, accounts: DataFrame, threshold: int = 20) -> DataFrame:
-    """One alert per (username, ten-minute window) with ``threshold`` or more rejected attempts.
 
-    Attempts received thirty minutes or more after their window ended are
-    ignored; windows are emitted once, when the watermark passes them.
-    """
-    timed = attempts.withWatermark("attempted_at", "1 hour")
-    real = real_attempts(timed.dropDuplicatesWithinWatermark(["attempt_id"]), "attempted_at")
-    window_end = F.window("attempted_at", "10 minutes").end
-    on_time = real.where(F.col("received_at") < window_end + F.expr("INTERVAL 30 MINUTES"))
-    rejected = classify(on_time, accounts).where(
-        (F.col("outcome") == REJECTED) & F.col("username").isNotNull()
-    )
-    counts = rejected.groupBy("username", F.window("attempted_at", "10 minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("rejected")
-    )
-    return counts.where(F.col("rejected") >= threshold).select(
-        "username", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rejected"
-    )
+def logged_attempts(spark: SparkSession, log_dir: str, late: bool) -> DataFrame:
+    """The late attempts of a log, or those in time; a retransmitted one is left out here."""
+    return spark.read.parquet(log_dir).where(F.col("late") == late).dropDuplicates(["attempt_id"])
 
 
 def run_brute_force_alerts(
-    spark: SparkSession, source_dir: str, accounts: DataFrame, output_dir: str, checkpoint_dir: str
+    spark: SparkSession, source_dir: str, accounts: DataFrame, log_dir: str, checkpoint_dir: str, threshold: int = 20, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append each alert once to ``output_dir``; returns the alerts table."""
-    stream = brute_force_stream(attempt_stream(spark, source_dir), accounts)
-    run_available(file_sink(stream, output_dir, checkpoint_dir))
-    return spark.read.parquet(output_dir)
+    """Log each new rejected attempt; returns one alert per username and ten-minute window with at least ``threshold``.
+
+    An alert is there as soon as its window has enough attempts, not when the window
+    closes. Attempts that arrive thirty minutes or more after their window's end don't count.
+    """
+    attempts = file_stream(spark, source_dir, LOGIN_ATTEMPT_SCHEMA, files_per_batch)
+    in_time = F.col("received_at") < _end(600) + F.expr("INTERVAL 30 MINUTES")
+    rejected = classify(attempts.where(in_time & F.col("username").isNotNull()), accounts).where(F.col("outcome") == REJECTED)
+    run_available(file_sink(rejected.select("attempt_id", "username", "attempted_at", "outcome"), log_dir, checkpoint_dir))
+    return brute_force_windows(spark.read.parquet(log_dir).dropDuplicates(["attempt_id"]), threshold)
