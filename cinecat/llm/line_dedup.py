@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from cinecat.llm.words import WHITE_SPACE, Words, join_hashes, mix, text_runs
 from cinecat.sources.storage import materialize, read_table
 
-#: A shingle with at least this share of all is common. There are at most 10,000 of them, and every task knows them.
-COMMON = 1e-4
+#: Shingles are counted in 2**16 slots, by the first bits of their hashes. A slot with at least this share of all is common.
+SLOT_BITS, COMMON = 16, 1e-4
+_BELOW = np.uint64(64 - SLOT_BITS)
 #: Words of 64 bits in a line's sketch, a power of two. Sketches tell apart lines of up to some 500 words; longer ones are compared in full.
 SKETCH_WORDS = 4
 _LINE_FEED = 10
@@ -73,41 +74,41 @@ def _lists(first: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """The common shingles, rarest first. One has at least its overall share in some run, so small counts are left out."""
+def _rarity(docs: DataFrame, width: int) -> tuple[np.ndarray, int]:
+    """Each slot's rank by the number of shingles in it, rarest first, and the rank from which slots are common.
+
+    A frequent shingle lifts its slot above all others, so few and small counters are
+    enough to put the shingles of all texts in order. Any fixed order gives the same results.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             for *_, found in _line_shingles(batch["text"], width):
-                shingles, counts = np.unique(found, return_counts=True)
-                many = counts >= COMMON * len(found)
-                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([len(found)], pa.int64())], ["shingle", "n"])
-                yield pa.RecordBatch.from_arrays([pa.array(shingles[many].view(np.int64)), pa.array(counts[many])], ["shingle", "n"])
+                counts += np.bincount((found >> _BELOW).astype(np.int64), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["slot", "n"])
 
-    counts = materialize(docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")), "line-counts")
-    total = counts.where("shingle is null").agg(F.sum("n")).first()[0] or 0
-    common = counts.where(F.col("shingle").isNotNull() & (F.col("n") >= COMMON * total)).orderBy("n", "shingle").select("shingle").collect()
-    return np.array([r["shingle"] for r in common], np.int64).view(np.uint64)
+    counted = docs.select("text").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    rank = np.empty(len(counts), np.uint64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
+    return rank, int((counts < max(1, COMMON * counts.sum())).sum())
 
 
-def _lines(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _lines(docs: DataFrame, width: int, percent: int, rank: np.ndarray) -> DataFrame:
     """Every line's document and number, fingerprint and size of its set, and the shingles to join it on.
 
-    The common shingles are renamed to the greatest unsigned values, the most
-    frequent one last, so ascending order is the order of rarity. As signed values
-    they are the ones just below zero (see ``_is_common``).
+    The bits of a shingle that name its slot are replaced by the slot's rank, so
+    ascending order is the order of rarity, and different shingles stay different.
     """
-    common = _common_shingles(docs, width)
-    order = np.argsort(common)
-    ordered, renamed = common[order], (order - len(common)).astype(np.int64).view(np.uint64)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, tags = batch["id"].to_numpy(), batch["tag"].to_numpy()
             for text, number, first, s in _line_shingles(batch["text"], width):
-                if len(ordered):
-                    at = np.minimum(np.searchsorted(ordered, s), len(ordered) - 1)
-                    s = np.where(ordered[at] == s, renamed[at], s)
+                s = rank[(s >> _BELOW).astype(np.int64)] << _BELOW | s & ((np.uint64(1) << _BELOW) - np.uint64(1))
                 first, s = _distinct(first, s)
                 sizes = np.diff(first)
                 # A different set has a shingle more or less, so small sets are similar enough to equal ones only, and join on none.
@@ -126,11 +127,7 @@ def _lines(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return materialize(docs.mapInArrow(profile, "id bigint, line bigint, a bigint, b bigint, size bigint, first array<bigint>"), "lines")
 
 
-def _is_common(shingle: Column) -> Column:
-    return shingle.between(-int(1 / COMMON), -1)
-
-
-def _shared_shingles(lines: DataFrame) -> DataFrame:
+def _shared_shingles(lines: DataFrame, first_common: int) -> DataFrame:
     """The rows (shingle, node, size, place) of all different lines whose shingle is another's too.
 
     Most shingles are some line's alone and end here, in the sort that brings
@@ -141,8 +138,9 @@ def _shared_shingles(lines: DataFrame) -> DataFrame:
     rows = nodes.select("node.id", "node.line", "node.size", F.posexplode("node.first").alias("place", "shingle"))
     equal = Window.partitionBy("shingle").orderBy("id", "line")
     others = F.coalesce(F.lag("id").over(equal), F.lead("id").over(equal))
-    rare = rows.where(~_is_common(F.col("shingle"))).withColumn("other", others).where("other is not null").drop("other")
-    shared = rare.unionByName(rows.where(_is_common(F.col("shingle"))))
+    common = F.shiftrightunsigned("shingle", 64 - SLOT_BITS) >= first_common
+    rare = rows.where(~common).withColumn("other", others).where("other is not null").drop("other")
+    shared = rare.unionByName(rows.where(common))
     return materialize(shared.select("shingle", F.struct("id", "line").alias("node"), "size", "place"), "line-shingles")
 
 
@@ -206,8 +204,9 @@ def _joinable(percent: int) -> Column:
 def repeated_lines(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """(id, tag, lines): the numbers, from 0, of the lines to remove from each document that has some."""
     percent = round(100 * similarity)
-    lines = _lines(docs, width, percent)
-    shared = _shared_shingles(lines)
+    rank, first_common = _rarity(docs, width)
+    lines = _lines(docs, width, percent, rank)
+    shared = _shared_shingles(lines, first_common)
     sets = _full_sets(docs, shared.select("node.*").distinct(), width)
     candidates = materialize(shared.join(sets.select("node", "sketch"), "node"), "line-candidates")
     columns = ["node", "size", "place", "sketch"]
