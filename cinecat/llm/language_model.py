@@ -24,7 +24,7 @@ from cinecat.llm.words import mix, word_runs
 from cinecat.sources.storage import materialize, read_table
 
 #: Text bytes of a chunk, and chunks whose share of the counts fits a bucket.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 4 << 20
 CHUNKS_PER_BUCKET = 4
 #: One chunk in so many is the part that the mixture weights are learned on.
 HELD_BACK = 8
@@ -32,6 +32,22 @@ _END = mix(np.array([0xE0D], np.uint64))[0]
 _REST = np.uint64((1 << 40) - 1)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of Arrow batches one at a time, as each can hold a whole chunk."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch[name][i].as_py() for name in batch.schema.names}
+
+
+def pack_totals(totals: np.ndarray) -> bytes:
+    """Counts as bytes, four each, or eight if one of them needs more."""
+    return totals.astype(np.uint32 if totals.max(initial=0) < 1 << 32 else np.uint64).tobytes()
+
+
+def unpack_totals(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, np.uint32 if len(data) == 4 * n else np.uint64).astype(np.float64)
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """(chunk, data): documents packed together, compressed as an Arrow stream."""
 
@@ -83,8 +99,9 @@ class _Tokens:
         return np.bincount(np.concatenate([self.word[learned], self.pair[learned]]), minlength=len(self.grams))
 
     def counted(self, totals: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: counts of it, of the token before it, and of the two together."""
-        counts = np.frombuffer(b"".join(totals), np.uint32).astype(np.float64)
+        """For each token, with the totals of each bucket that has some of the chunk's grams: counts of it, of the token before it, and of the two together."""
+        sizes = np.diff(self.ends, prepend=0)
+        counts = np.concatenate([unpack_totals(t, n) for t, n in zip(totals, sizes[sizes > 0], strict=True)] + [np.zeros(0)])
         word = counts[self.word]
         ends = word[self.owner != np.append(self.owner[1:], -1)][:1]
         return word, np.concatenate([ends, word[:-1]]), counts[self.pair]
@@ -94,22 +111,23 @@ def _gram_counts(chunks: DataFrame, buckets: int) -> DataFrame:
     """(chunk, bucket, totals): corpus counts of each chunk's grams, in its order; and each bucket's words and tokens."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, data in zip(batch["chunk"].to_pylist(), batch["data"], strict=True):
-                tokens = _Tokens(data.as_py(), buckets)
-                counts = tokens.training_counts().astype(np.uint32)  # of one chunk
-                rest = tokens.grams & _REST
-                parts = [slice(a, b) for a, b in zip([0, *tokens.ends[:-1]], tokens.ends, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([chunk] * buckets, pa.int64()),
-                        pa.array(range(buckets), pa.int32()),
-                        pa.array([rest[p].astype(np.uint32).tobytes() for p in parts], pa.binary()),
-                        pa.array([(rest[p] >> np.uint64(32)).astype(np.uint8).tobytes() for p in parts], pa.binary()),
-                        pa.array([counts[p].tobytes() for p in parts], pa.binary()),
-                    ],
-                    ["chunk", "bucket", "low", "high", "counts"],
-                )
+        for r in _rows(batches):
+            tokens = _Tokens(r["data"], buckets)
+            counts = tokens.training_counts().astype(np.uint32)  # of one chunk
+            rest, starts = tokens.grams & _REST, np.append(0, tokens.ends[:-1])
+            # However many buckets there are, a chunk sends no more rows than it has grams.
+            used = np.flatnonzero(tokens.ends > starts)
+            parts = [slice(a, b) for a, b in zip(starts[used], tokens.ends[used], strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([r["chunk"]] * len(parts), pa.int64()),
+                    pa.array(used.astype(np.int32)),
+                    pa.array([rest[p].astype(np.uint32).tobytes() for p in parts], pa.binary()),
+                    pa.array([(rest[p] >> np.uint64(32)).astype(np.uint8).tobytes() for p in parts], pa.binary()),
+                    pa.array([counts[p].tobytes() for p in parts], pa.binary()),
+                ],
+                ["chunk", "bucket", "low", "high", "counts"],
+            )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def added() -> pa.RecordBatch:
@@ -117,13 +135,13 @@ def _gram_counts(chunks: DataFrame, buckets: int) -> DataFrame:
             grams, at = np.unique(low.astype(np.uint64) | (high.astype(np.uint64) << np.uint64(32)), return_inverse=True)
             totals = np.bincount(at, counts, len(grams))
             words = totals[(grams & np.uint64(1)) == 0]
-            back, ends = totals[at].astype(np.uint32), np.cumsum([len(r[2]) for r in held])
+            back, ends = totals[at], np.cumsum([len(r[2]) for r in held])
             first = [1] + [0] * (len(held) - 1)
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array([r[0] for r in held], pa.int64()),
                     pa.array([bucket] * len(held), pa.int32()),
-                    pa.array([back[e - len(r[2]) : e].tobytes() for r, e in zip(held, ends, strict=True)], pa.binary()),
+                    pa.array([pack_totals(back[e - len(r[2]) : e]) for r, e in zip(held, ends, strict=True)], pa.binary()),
                     pa.array([int((words > 0).sum()) * f for f in first], pa.int64()),
                     pa.array([int(words.sum()) * f for f in first], pa.int64()),
                 ],
@@ -131,13 +149,12 @@ def _gram_counts(chunks: DataFrame, buckets: int) -> DataFrame:
             )
 
         bucket, held = None, []
-        for batch in batches:
-            for r in batch.to_pylist():
-                if r["bucket"] != bucket:
-                    if held:
-                        yield added()
-                    bucket, held = r["bucket"], []
-                held.append((r["chunk"], r["low"], r["high"], r["counts"]))
+        for r in _rows(batches):
+            if r["bucket"] != bucket:
+                if held:
+                    yield added()
+                bucket, held = r["bucket"], []
+            held.append((r["chunk"], r["low"], r["high"], r["counts"]))
         if held:
             yield added()
 
@@ -155,16 +172,15 @@ def _evidence(joined: DataFrame, buckets: int, tokens: int) -> list:
     """(level, pair, word, n): how often which probabilities meet, in quarters of a power of two; -999 for zero."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in batch.to_pylist():
-                chunk = _Tokens(r["data"], buckets)
-                learned = chunk.training[chunk.owner]
-                word, context, pair = (np.maximum(c[learned] - 1, 0) for c in chunk.counted(r["totals"]))
-                with np.errstate(divide="ignore"):
-                    logs = [np.log2(pair / np.maximum(context, 1)), np.log2(word / max(tokens - 1, 1))]
-                cells = np.stack([_level(context), *(np.where(np.isfinite(x), np.round(4 * x), -999) for x in logs)], axis=1).astype(np.int64)
-                cells, counts = np.unique(cells, axis=0, return_counts=True)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, cells.T), pa.array(counts)], ["level", "pair", "word", "n"])
+        for r in _rows(batches):
+            chunk = _Tokens(r["data"], buckets)
+            learned = chunk.training[chunk.owner]
+            word, context, pair = (np.maximum(c[learned] - 1, 0) for c in chunk.counted(r["totals"]))
+            with np.errstate(divide="ignore"):
+                logs = [np.log2(pair / np.maximum(context, 1)), np.log2(word / max(tokens - 1, 1))]
+            cells = np.stack([_level(context), *(np.where(np.isfinite(x), np.round(4 * x), -999) for x in logs)], axis=1).astype(np.int64)
+            cells, counts = np.unique(cells, axis=0, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, cells.T), pa.array(counts)], ["level", "pair", "word", "n"])
 
     cells = joined.mapInArrow(collect, "level bigint, pair bigint, word bigint, n bigint")
     return cells.groupBy("level", "pair", "word").agg(F.sum("n").alias("n")).collect()
@@ -206,25 +222,24 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     weights = learn_weights(_evidence(chunks.where(part).join(totals.hint("merge"), "chunk"), buckets, tokens), known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in batch.to_pylist():
-                chunk = _Tokens(r["data"], buckets)
-                word, context, pair = chunk.counted(r["totals"])
-                base = np.log10((word + 0.1) / (tokens + 0.1 * (known + 1)))
-                shares = np.stack([pair / np.maximum(context, 1), word / max(tokens, 1), np.full(len(word), 1 / (known + 1))])
-                model = np.log10((weights[_level(context)].T * shares).sum(axis=0))
-                n = chunk.docs.num_rows
-                sums = [np.bincount(chunk.owner, w, n) for w in (None, word > 0, base, model)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        chunk.docs["doc_id"].combine_chunks(),
-                        chunk.docs["training"].combine_chunks(),
-                        *(pa.array(s.astype(np.int64)) for s in sums[:2]),
-                        pa.array(np.full(n, tokens, np.int64)),
-                        *map(pa.array, sums[2:]),
-                    ],
-                    ["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+        for r in _rows(batches):
+            chunk = _Tokens(r["data"], buckets)
+            word, context, pair = chunk.counted(r["totals"])
+            base = np.log10((word + 0.1) / (tokens + 0.1 * (known + 1)))
+            shares = np.stack([pair / np.maximum(context, 1), word / max(tokens, 1), np.full(len(word), 1 / (known + 1))])
+            model = np.log10((weights[_level(context)].T * shares).sum(axis=0))
+            n = chunk.docs.num_rows
+            sums = [np.bincount(chunk.owner, w, n) for w in (None, word > 0, base, model)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    chunk.docs["doc_id"].combine_chunks(),
+                    chunk.docs["training"].combine_chunks(),
+                    *(pa.array(s.astype(np.int64)) for s in sums[:2]),
+                    pa.array(np.full(n, tokens, np.int64)),
+                    *map(pa.array, sums[2:]),
+                ],
+                ["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
 
     return chunks.join(totals.hint("merge"), "chunk").mapInArrow(
         score, f"doc_id {ids}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"

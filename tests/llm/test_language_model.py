@@ -2,10 +2,11 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinecat.llm.language_model import score_texts, scored_documents
+from cinecat.llm.language_model import _chunks, _gram_counts, pack_totals, score_texts, scored_documents, unpack_totals
 
 
 def _tokens(text):
@@ -40,3 +41,34 @@ def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert [r["n_known"] for r in score_texts(df, F.lit(False)).collect()] == [0]
     assert score_texts(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_equal_a_plain_mixture(spark, monkeypatch):
+    weights = np.tile([0.6, 0.3, 0.1], (65, 1))
+    monkeypatch.setattr("cinecat.llm.language_model.learn_weights", lambda evidence, known: weights)
+    texts = ["a b a b c", "b a", "a", "", "c d e", "A b"]
+    words, pairs = Counter(), Counter()
+    for text in texts[:4]:
+        tokens = _tokens(text)
+        words.update(tokens)
+        pairs.update(zip([None, *tokens], tokens, strict=False))
+    total, known = sum(words.values()), len(words)
+
+    def score(text):
+        tokens = _tokens(text)
+        shares = ((pairs[p, t] / max(words[p], 1), words[t] / total, 1 / (known + 1)) for p, t in zip([None, *tokens], tokens, strict=False))
+        return sum(math.log10(0.6 * a + 0.3 * b + 0.1 * c) for a, b, c in shares)
+
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in score_texts(df, F.col("doc_id") < 4).collect():
+        assert r["score"] == pytest.approx(score(texts[r["doc_id"]]))
+
+
+def test_totals_above_32_bits():
+    for counts in ([], [1, 2**32 - 1], [3, 2**32, 2**40]):
+        assert unpack_totals(pack_totals(np.array(counts, float)), len(counts)).tolist() == counts
+
+
+def test_a_chunk_sends_no_more_rows_than_it_has_grams(spark):
+    chunks = _chunks(spark.createDataFrame([(1, True, "a b c")], "doc_id long, training boolean, text string"))
+    assert _gram_counts(chunks, 100_000).count() <= 8  # three words, an end, and the pairs that they make
