@@ -1,10 +1,13 @@
 """Exact duplicates by Grace hashing: whole contents are compared, not digests.
 
 Records are dealt to buckets by a hash of their content, through files that
-Spark spills and shuffles. Each bucket fills a hash table (a Python dict: open
-addressing, and a full comparison before two contents count as equal). A table
-that reaches its share of memory takes no new content; what it cannot place goes
-on to the next round, dealt anew by another hash, until nothing is left. Copies
+Spark spills, shuffles and sorts. There are as many buckets as the bytes to place
+ask for, and a task takes its buckets one after another. Each bucket fills a hash
+table (a Python dict: open addressing, and a full comparison before two contents
+count as equal). A table that reaches its share of memory takes no new content;
+what an overfull bucket cannot place is partitioned again, by another hash and into
+as many buckets as it needs, until nothing is left. So the number of rounds follows
+how uneven the buckets are, not how much data there is. Copies
 are merged where they are read first, so a text that makes up a third of all rows
 reaches its bucket once per batch of rows.
 """
@@ -22,6 +25,8 @@ from cinecat.sources.storage import materialize, read_table
 
 #: Bytes of distinct contents that one table holds.
 TABLE_BYTES = 64 << 20
+#: Bytes that a table needs for a record besides its content.
+RECORD_BYTES = 200
 
 
 def _content(text: str | None) -> bytes:
@@ -37,8 +42,8 @@ def _place(batches: Iterator[pa.RecordBatch], limit: int, pass_on: bool) -> Iter
     """Merge records of equal content in a table of ``limit`` bytes.
 
     ``pass_on``: a full table is put out and a new one begun, contents included;
-    otherwise it stays, its groups come out without their contents, and records
-    that it has no room for come out as they are.
+    otherwise it stays until the next ``bucket`` begins, its groups come out without
+    their contents, and records that it has no room for come out as they are.
     """
     names = ["content", "sha256", "rows", "length", "doc_id"]
 
@@ -58,11 +63,15 @@ def _place(batches: Iterator[pa.RecordBatch], limit: int, pass_on: bool) -> Iter
             )
 
     table: dict[bytes, tuple[int, tuple]] = {}
-    held, ids = 0, pa.int64()
+    held, ids, current = 0, pa.int64(), 0
     for batch in batches:
         ids, left = batch["doc_id"].type, []
         columns = (batch[n].to_pylist() for n in ("content", "rows", "length", "doc_id"))
-        for i, (content, rows, length, doc_id) in enumerate(zip(*columns, strict=True)):
+        buckets = [current] * len(batch) if pass_on else batch["bucket"].to_pylist()
+        for i, (content, rows, length, doc_id, bucket) in enumerate(zip(*columns, buckets, strict=True)):
+            if bucket != current:
+                yield from groups()
+                table, held, current = {}, 0, bucket
             content = _content(content) if isinstance(content, str | None) else content
             group = table.get(content)
             if group:
@@ -72,7 +81,7 @@ def _place(batches: Iterator[pa.RecordBatch], limit: int, pass_on: bool) -> Iter
                     yield from groups()
                     table, held = {}, 0
                 table[content] = rows, (length, doc_id)
-                held += len(content) + 200
+                held += len(content) + RECORD_BYTES
             else:
                 left.append(i)
         if left:
@@ -81,6 +90,21 @@ def _place(batches: Iterator[pa.RecordBatch], limit: int, pass_on: bool) -> Iter
     yield from groups()
 
 
+def _dealt(records: DataFrame, size: int, level: int) -> DataFrame:
+    """Partition records of ``size`` bytes into buckets that half fill a table; each task gets its buckets in order."""
+    buckets = max(1, -(-size // (TABLE_BYTES // 2)))
+    tasks = min(buckets, int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    each = -(-buckets // tasks)
+    keyed = records.withColumn("bucket", F.pmod(F.xxhash64(F.lit(-1 - level), "content"), F.lit(each)))
+    dealt = keyed.repartition(tasks, F.xxhash64(F.lit(level), "content"))
+    return dealt.sortWithinPartitions("bucket") if each > 1 else dealt
+
+
+def _bytes(df: DataFrame, content: str) -> int:
+    """What the contents take in tables, if all are different."""
+    return df.agg(F.sum(F.coalesce(F.octet_length(content), F.lit(0)).cast("long") + RECORD_BYTES)).first()[0] or 0
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Group the documents whose texts are equal but for white space.
 
@@ -96,13 +120,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     schema = f"content binary, sha256 string, rows bigint, length bigint, doc_id {ids}"
     texts = docs.select(F.col("text").alias("content"), F.lit(1).cast("long").alias("rows"), length.alias("length"), "doc_id")
     pending = texts.mapInArrow(lambda batches: _place(batches, TABLE_BYTES // 2, pass_on=True), schema)
-    groups, level = None, 0
-    while groups is None or not pending.isEmpty():
-        buckets = pending.repartition(F.xxhash64(F.lit(level), "content"))
-        placed = materialize(buckets.mapInArrow(lambda batches: _place(batches, TABLE_BYTES, pass_on=False), schema), "exact-dedup")
+    groups, level, size = None, 0, _bytes(docs, "text")
+    while groups is None or size:
+        placed = materialize(_dealt(pending, size, level).mapInArrow(lambda batches: _place(batches, TABLE_BYTES, pass_on=False), schema), "exact-dedup")
         found = placed.where("content is null").drop("content")
         groups = found if groups is None else groups.unionByName(found)
         pending, level = placed.where("content is not null"), level + 1
+        size = _bytes(pending, "content")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

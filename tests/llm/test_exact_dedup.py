@@ -2,6 +2,7 @@ import hashlib
 
 import pytest
 
+from cinecat.llm import exact_dedup
 from cinecat.llm.exact_dedup import exact_duplicates
 
 ROWS = [
@@ -32,6 +33,19 @@ def test_groups_of_equal_texts(spark, monkeypatch, table_bytes):
     assert sorted(map(tuple, found.collect()), key=str) == _expected(rows)
 
 
+def test_rounds_do_not_grow_with_the_rows(spark, monkeypatch):
+    rounds, write = [], exact_dedup.materialize
+    monkeypatch.setattr(exact_dedup, "TABLE_BYTES", 40_000)
+    monkeypatch.setattr(exact_dedup, "materialize", lambda df, label: rounds.append(label) or write(df, label))
+    taken = []
+    for n in (2_000, 20_000):  # some 0.6 and 6 MB in tables of 40 kB
+        rounds.clear()
+        found = exact_duplicates(spark.range(n).selectExpr("id AS doc_id", "repeat(string(id div 2), 20) AS text"))
+        assert found.where("group_size = 2").count() == n
+        taken.append(rounds.count("exact-dedup"))
+    assert taken[1] <= taken[0] + 1 <= 3
+
+
 def test_a_large_group_can_be_split(spark):
     # A window after the join would need all rows of a text in one task.
     found = exact_duplicates(spark.createDataFrame(ROWS, "doc_id long, text string, length string"))
