@@ -71,36 +71,57 @@ def super_minhash(sets: list[np.ndarray], places: int) -> np.ndarray:
     return signatures
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says, one run after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Label sets so that those reachable over links share a label.
 
     Sets are linked when their intersection is at least ``percent`` hundredths
-    of their union. Every set is compared with the sets not reached yet only,
-    which loses no label: a link between two reached sets joins nothing new.
+    of their union. With all shingles in one order, the rarest first, linked sets
+    have one in common among their first few: a set is compared only with those
+    that such a shingle leads to, so a crowd of loosely alike sets stays cheap.
+    Sets reached already are left out, which loses no label: a link between two
+    of them joins nothing new.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     labels = np.full(len(sets), -1)
-    _, codes = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True)
-    ends = np.cumsum(sizes)
-    member = np.zeros(len(codes) + 1, np.int32)
-    left = np.flatnonzero(sizes)
-    left_codes = codes
-    while len(left):
-        start, queue = left[0], [left[0]]
+    _, codes, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
+    codes = np.argsort(np.argsort(counts, kind="stable"))[codes]  # numbered by rarity
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    codes = codes[np.lexsort((codes, owners))]
+    starts = np.cumsum(sizes) - sizes
+    firsts = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+    # For every shingle, the sets that have it among their first ones; reached sets are taken out as they are met.
+    leading = codes[_ranges(starts, firsts)]
+    holders = np.repeat(np.arange(len(sets)), firsts)[np.argsort(leading, kind="stable")]
+    held = np.bincount(leading, minlength=len(counts))
+    begins = np.cumsum(held) - held
+    member = np.zeros(len(counts), np.int32)
+    for start in np.flatnonzero(sizes).tolist():
+        if labels[start] >= 0:
+            continue
         labels[start] = start
-        left_codes, left = left_codes[sizes[start] :], left[1:]
-        while queue and len(left):
+        queue = [start]
+        while queue:
             at = queue.pop()
-            own = codes[ends[at] - sizes[at] : ends[at]]
-            member[own] = 1
-            counts = np.add.reduceat(member[left_codes], np.cumsum(sizes[left]) - sizes[left])
-            member[own] = 0
-            linked = 100 * counts >= percent * (sizes[at] + sizes[left] - counts)
-            if linked.any():
-                labels[left[linked]] = start
-                queue.extend(left[linked].tolist())
-                left_codes = left_codes[np.repeat(~linked, sizes[left])]
-                left = left[~linked]
+            own = codes[starts[at] : starts[at] + sizes[at]]
+            keys = own[: firsts[at]]
+            met = holders[_ranges(begins[keys], held[keys])]
+            new = labels[met] < 0
+            if not new.all():
+                held[keys] = np.bincount(np.repeat(np.arange(len(keys)), held[keys])[new], minlength=len(keys))
+                holders[_ranges(begins[keys], held[keys])] = met[new]
+            others = np.unique(met[new])
+            if len(others):
+                member[own] = 1
+                common = np.add.reduceat(member[codes[_ranges(starts[others], sizes[others])]], np.cumsum(sizes[others]) - sizes[others])
+                member[own] = 0
+                linked = others[100 * common >= percent * (sizes[at] + sizes[others] - common)]
+                labels[linked] = start
+                queue.extend(linked.tolist())
     return labels
 
 

@@ -84,3 +84,29 @@ def test_signatures_estimate_similarity():
 
 def test_linked_groups_of_nothing():
     assert linked_groups([], 80).tolist() == []
+
+
+def test_linked_groups_equal_brute_force():
+    rng = np.random.default_rng(5)
+    for percent in (50, 80, 100):
+        base = [np.unique(rng.integers(0, 60, rng.integers(1, 30)).astype(np.uint64)) for _ in range(25)]
+        sets = base + [np.unique(np.append(s[rng.random(len(s)) < 0.95], np.uint64(rng.integers(0, 60)))) for s in base * 6]
+        sets = [np.zeros(0, np.uint64), *sets]
+        texts = [set(s.tolist()) for s in sets]
+        group = list(range(len(sets)))
+        for a, b in combinations(range(1, len(sets)), 2):
+            if 100 * len(texts[a] & texts[b]) >= percent * len(texts[a] | texts[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+        assert linked_groups(sets, percent).tolist() == [-1, *group[1:]]
+
+
+def test_a_crowd_of_loosely_alike_sets_is_not_compared_pair_by_pair():
+    # Every set shares 14 of its 20 shingles with all others; each has one close copy.
+    n = 100_000
+    own = np.arange(100, 100 + 6 * n, dtype=np.uint64).reshape(n, 6)
+    sets = list(np.hstack([np.tile(np.arange(14, dtype=np.uint64), (n, 1)), own]))
+    copies = [s.copy() for s in sets]
+    for i, s in enumerate(copies):
+        s[-1] = 10**9 + i
+    assert linked_groups(sets + copies, 80).tolist() == list(range(n)) * 2
