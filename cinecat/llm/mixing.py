@@ -5,7 +5,8 @@ blocks they take from each source (a multinomial draw from what the targets leav
 so that the totals come out as planned), and a source's takes are numbered through.
 A pseudorandom permutation of the source's block numbers, a new one for each pass
 over the source, says which block a take gets, and a join by block number brings
-takes and documents together.
+takes and documents together. The mix comes as the shards' blocks, or as documents
+for work that needs these.
 """
 
 from dataclasses import dataclass
@@ -76,15 +77,15 @@ def draw_takes(sources: list[Source], shards: int, seed: int) -> list[tuple[int,
     return drawn
 
 
-def _block_uses(spark: SparkSession, sources: list[Source], shards: int, seed: int) -> DataFrame:
-    """(source, block, uses): how often the mix takes each block that it takes at all."""
-    plan = [(i, first, n, sources[i].blocks, (1 << (sources[i].blocks.bit_length() - 1)) - 1) for _, i, first, n in draw_takes(sources, shards, seed)]
+def _block_takes(spark: SparkSession, sources: list[Source], shards: int, seed: int) -> DataFrame:
+    """(source, block, takes): the shard and number of every take of each block that the mix takes at all."""
+    plan = [(shard, i, first, n, sources[i].blocks, (1 << (sources[i].blocks.bit_length() - 1)) - 1) for shard, i, first, n in draw_takes(sources, shards, seed)]
     takes = (
-        spark.createDataFrame(plan, "source int, first long, n long, blocks long, mask long")
+        spark.createDataFrame(plan, "shard int, source int, first long, n long, blocks long, mask long")
         .withColumn("from", F.explode(F.expr(f"sequence(0L, n - 1, {CHUNK}L)")))
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source", "from", "first")
         .withColumn("take", F.explode(F.expr(f"sequence(first + from, first + least(from + {CHUNK}, n) - 1)")))
-        .select("source", "blocks", "mask", F.expr("take div blocks").alias("pass"), F.expr("take % blocks").alias("place"))
+        .select("shard", "source", "take", "blocks", "mask", F.expr("take div blocks").alias("pass"), F.expr("take % blocks").alias("place"))
     )
     # Each key permutes the places below the largest power of two (an odd factor, then a sum), and rotates all of them.
     keys = F.transform(F.array(*map(F.lit, range(4))), lambda step: F.xxhash64(F.lit(seed), step, "source", "pass"))
@@ -95,15 +96,15 @@ def _block_uses(spark: SparkSession, sources: list[Source], shards: int, seed: i
             " + IF(at <= mask, (at * ((key & 1048574) + 1) + (key & 4294967295)) & mask, at)) % blocks)"
         ),
     )
-    return takes.groupBy("source", F.col("place").alias("block")).agg(F.count("*").alias("uses"))
+    return takes.groupBy("source", F.col("place").alias("block")).agg(F.collect_list(F.struct("shard", "take")).alias("takes"))
 
 
 def mix_plan(rows: DataFrame, shards: int = 64, seed: int = 0) -> tuple[DataFrame, list[Source]]:
     """Which words of which rows the mix takes.
 
     ``rows`` has ``row`` from ``kept_rows``, ``name`` (the source) and ``size`` in
-    words. Returns (row, pieces) for rows with words, where a piece is (start,
-    words, uses), and the sources.
+    words. Returns (row, pieces) for rows with words, where a piece is (from, words,
+    uses, takes) with the (shard, take) of each use, and the sources.
     """
     spark = rows.sparkSession
     sources = source_targets({r["name"]: r["size"] for r in rows.groupBy("name").agg(F.sum("size").alias("size")).collect()})
@@ -128,10 +129,10 @@ def mix_plan(rows: DataFrame, shards: int = 64, seed: int = 0) -> tuple[DataFram
             F.expr(f"least((block + 1) * {BLOCK_WORDS}, start + size) - start").alias("to"),
         )
     )
-    uses = _block_uses(spark, sources, shards, seed)
-    taken = pieces.join(uses.hint("merge"), ["source", "block"], "left").groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("from", (F.col("to") - F.col("from")).alias("words"), F.coalesce("uses", F.lit(0)).alias("uses")))).alias("pieces")
-    )
+    takes = _block_takes(spark, sources, shards, seed)
+    uses = F.when(F.col("takes").isNull(), 0).otherwise(F.size("takes"))
+    piece = F.struct("from", (F.col("to") - F.col("from")).alias("words"), uses.alias("uses"), "takes")
+    taken = pieces.join(takes.hint("merge"), ["source", "block"], "left").groupBy("row").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
     return taken, sources
 
 
@@ -158,6 +159,38 @@ def _taken_texts(rows: DataFrame, taken: DataFrame, columns: list[str]) -> DataF
     return copies.withColumn("words", words).select("row", record.alias("record"))
 
 
+def _piece(words: Column, piece: Column) -> Column:
+    places = F.sequence(piece["from"], piece["from"] + piece["words"] - 1)
+    text = F.array_join(F.transform(places, lambda i: F.get(words, i.cast("int"))), " ")
+    return F.struct(piece["from"].alias("from"), piece["takes"].alias("takes"), text.alias("text"))
+
+
+def _taken_blocks(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """(row, shard, source, take, from, text): what each take has of each row, ``from`` counting the row's words before it."""
+    used = taken.where("exists(pieces, p -> p.uses > 0)")
+    # The words are bound as the one element of an array, so that they are found once for all pieces.
+    words = F.array(F.regexp_extract_all("record.text", F.lit(_WORD), F.lit(0)))
+    cut = F.transform(words, lambda w: F.transform(F.filter("pieces", lambda p: p["uses"] > 0), lambda p: _piece(w, p)))
+    return (
+        rows.join(used.hint("merge"), "row")
+        .select("row", "record.source", F.explode(cut[0]).alias("piece"))
+        .select("row", "source", "piece.*")
+        .select("row", "source", "from", "text", F.inline("takes"))
+    )
+
+
+def mix_into_shards(docs: DataFrame, shards: int = 64, seed: int = 0) -> DataFrame:
+    """The mix as training blocks: (shard, source, take, from, text).
+
+    A block is a take of a source, in the shard that drew it, and has 128 words
+    (the last of a source may have fewer). It has a row for each document that it
+    spans. Documents without words have no share in the mix.
+    """
+    rows = kept_rows(docs, "mix-rows")
+    taken, _ = mix_plan(_sized(rows), shards, seed)
+    return _taken_blocks(rows, taken).select("shard", "source", "take", "from", "text")
+
+
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix as documents: a row for each time that a document, or a part of it, is taken.
 
@@ -171,13 +204,13 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the mix of all documents; returns each document's size and how many of its words are in the mix."""
+    """Write the shards' blocks of all documents; returns each document's size and how many of its words are in the mix."""
     docs = read_table(spark, tables_dir, "documents")
     rows = kept_rows(docs, "mix-rows")
     sized = _sized(rows, "doc_id")
     taken, sources = mix_plan(sized)
-    mix = materialize(_taken_texts(rows, taken, docs.columns), "mix")
-    found = mix.groupBy("row").agg(F.sum(_word_count("record.text")).alias("taken"))
+    mix = materialize(_taken_blocks(rows, taken), "mix")
+    found = mix.groupBy("row").agg(F.sum(_word_count("text")).alias("taken"))
     totals = spark.createDataFrame([(s.name, s.size, s.target) for s in sources], "name string, source_size long, target double")
     return (
         sized.join(F.broadcast(totals), sized["name"].eqNullSafe(totals["name"]))

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from cinecat.llm import mixing
-from cinecat.llm.mixing import _block_uses, mix_sources, mixed_documents, source_targets
+from cinecat.llm.mixing import _block_takes, draw_takes, mix_into_shards, mix_sources, mixed_documents, source_targets
 
 
 def test_targets_are_shared_by_weight_up_to_a_limit():
@@ -16,13 +16,35 @@ def test_targets_are_shared_by_weight_up_to_a_limit():
 def test_each_pass_takes_every_block_once(spark):
     sources = source_targets({"a": 128 * 37, "b": 128 * 512, "c": 5})
     uses = Counter()
-    for r in _block_uses(spark, sources, 7, 1).collect():
-        uses[r["source"], r["uses"]] += 1
+    for r in _block_takes(spark, sources, 7, 1).collect():
+        uses[r["source"], len(r["takes"])] += 1
     for i, s in enumerate(sources):
         full, rest = divmod(s.takes, s.blocks)
         assert uses[i, full + 1] == rest and (not full or uses[i, full] == s.blocks - rest)
 
 
+def test_shards_hold_the_blocks_that_they_drew(spark):
+    lengths = {"a": [700, 1, 90, 2000], "b": [300, 0, 5000], None: [40]}
+    rows = []
+    for source, sizes in lengths.items():
+        at = 0
+        for n in sizes:
+            rows.append((" ".join(f"w{i}" for i in range(at, at + n)), source))
+            at += n
+    docs = spark.createDataFrame(rows, "text string, source string").coalesce(1)
+    blocks = {}
+    for r in mix_into_shards(docs, 5, 3).orderBy("from").collect():
+        blocks.setdefault((r["shard"], r["source"], r["take"]), []).extend(int(w[1:]) for w in r["text"].split(" "))
+    sources = source_targets({s: sum(n) for s, n in lengths.items()})
+    drawn = Counter()
+    for shard, i, _, n in draw_takes(sources, 5, 3):
+        drawn[shard, sources[i].name] += n
+    assert Counter((shard, source) for shard, source, _ in blocks) == drawn
+    for (_, source, _), words in blocks.items():
+        first, size = min(words), sum(lengths[source])
+        assert first % 128 == 0 and sorted(words) == list(range(first, min(first + 128, size)))
+
+
 def test_sources_meet_their_targets(spark, data_root):
     rows = mixed_documents(spark, f"{data_root}/sf0.01").collect()
     assert len(rows) == spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").count()
@@ -37,9 +59,9 @@ def test_sources_meet_their_targets(spark, data_root):
 
 
 def test_taken_words_are_counted_in_the_mix(spark, sf001, monkeypatch):
-    build = mixing._taken_texts
+    build = mixing._taken_blocks
     assert any(r["taken"] for r in mixed_documents(spark, sf001).collect())
-    monkeypatch.setattr(mixing, "_taken_texts", lambda *args: build(*args).limit(0))
+    monkeypatch.setattr(mixing, "_taken_blocks", lambda *args: build(*args).limit(0))
     rows = mixed_documents(spark, sf001).collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/documents.parquet").count() and not any(r["taken"] for r in rows)
 
