@@ -146,73 +146,53 @@ def brute_force_windows(classified: DataFrame, threshold: int = 20, minutes: int
     )
 
 
-def failed_streaks(classified: DataFrame, min_length: int = 5, segment_seconds: int = 86400) -> DataFrame:
+def failed_streaks(classified: DataFrame, min_length: int = 5, segment_seconds: int = 600) -> DataFrame:
     """Maximal runs of consecutive rejected attempts per username, of at least ``min_length``.
 
-    Attempts are ordered by (attempted_at, attempt_id). The scan runs in two
-    levels so that no username's whole history is sorted in one task: runs are
-    found within each (username, UTC day), labelled by the number of accepted
-    attempts before them that day; runs touching a day's edges are then
-    stitched across that username's days, on a table of one row per day.
-    ``segment_seconds`` sets the segment length (a UTC day by default; an hour
-    bounds the work per group further).
+    Attempts are ordered by (attempted_at, attempt_id). Runs are found within
+    segments of ``segment_seconds`` first, so that no username's history, nor a
+    busy day of it, is sorted in one task. Those that touch a segment's edges, two
+    at most, are then stitched across the username's segments.
     """
-    t = classified.where(F.col("username").isNotNull()).select(
+    attempts = classified.where(F.col("username").isNotNull()).select(
         "username",
-        "attempted_at",
-        "attempt_id",
+        F.struct("attempted_at", "attempt_id").alias("at"),
         (F.col("outcome") != REJECTED).cast("int").alias("ok"),
-        F.floor(F.unix_seconds("attempted_at") / segment_seconds).alias("day"),
+        F.floor(F.unix_seconds("attempted_at") / segment_seconds).alias("segment"),
     )
-    in_day = (
-        Window.partitionBy("username", "day")
-        .orderBy("attempted_at", "attempt_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    # The labelled attempts feed several branches below; they are written once.
-    t = materialize(t.withColumn("ok_before", F.sum("ok").over(in_day)), "login-runs")
-    # Both aggregates below group by keys that include (username, day), so they
-    # reuse the window's partitioning instead of shuffling again.
-    days = t.groupBy("username", "day").agg(F.sum("ok").alias("ok_total"))
+    whole = Window.partitionBy("username", "segment")
+    so_far = whole.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    failed = F.when(F.col("ok") == 0, F.col("at"))
+    # An accepted attempt opens the run after it, so every segment has a last run, if only one without failures.
     runs = (
-        t.where(F.col("ok") == 0)
-        .groupBy("username", "day", "ok_before")
-        .agg(
-            F.min(F.struct("attempted_at", "attempt_id")).alias("first"),
-            F.max(F.struct("attempted_at", "attempt_id")).alias("last"),
-            F.count(F.lit(1)).alias("failures"),
-        )
-        .join(days, ["username", "day"])
-    )
-    touches_start = F.col("ok_before") == 0
-    touches_end = F.col("ok_before") == F.col("ok_total")
-    inner = runs.where(~touches_start & ~touches_end).select(
-        "username", F.col("first.attempted_at").alias("first_attempt_at"),
-        F.col("last.attempted_at").alias("last_attempt_at"), "failures",
-    )
-    # A day with an accepted attempt closes the segment running into it (with
-    # its head run) and opens a new one (with its tail run); a wholly rejected
-    # day passes its segment through.
-    before = Window.partitionBy("username").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    marks = days.select(
-        "username", "day",
-        F.coalesce(F.sum((F.col("ok_total") > 0).cast("int")).over(before), F.lit(0)).alias("breaks_before"),
-    )
-    pieces = runs.where(touches_start | touches_end).join(marks, ["username", "day"])
-    segment = F.when((F.col("ok_total") == 0) | touches_start, F.col("breaks_before")).otherwise(
-        F.col("breaks_before") + 1
+        attempts.withColumn("run", F.sum("ok").over(so_far))
+        .withColumn("last_run", F.sum("ok").over(whole))
+        .groupBy("username", "segment", "run")
+        .agg(F.min(failed).alias("first"), F.max(failed).alias("last"), F.count(failed).alias("failures"), F.max("last_run").alias("last_run"))
     )
+    runs = materialize(runs, "login-runs")
+    at_edge = (F.col("run") == 0) | (F.col("run") == F.col("last_run"))
+    # Accepted attempts part the segments' edges: a run goes on from the segment before only if it is its segment's first.
+    parts = ((F.col("run") == F.col("last_run")) & (F.col("run") > 0)).cast("int")
+    before = Window.partitionBy("username").orderBy("segment").rangeBetween(Window.unboundedPreceding, -1)
+    streak = F.coalesce(F.sum(parts).over(before), F.lit(0)) + parts
     stitched = (
-        pieces.groupBy("username", segment.alias("segment"))
+        runs.where(at_edge)
+        .withColumn("streak", streak)
+        .groupBy("username", "streak")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("failures").alias("failures"))
+    )
+    inner = runs.where(~at_edge).select("username", "first", "last", "failures")
+    return (
+        inner.unionByName(stitched.drop("streak"))
+        .where(F.col("failures") >= max(min_length, 1))
         .select(
-            "username", F.col("first.attempted_at").alias("first_attempt_at"),
-            F.col("last.attempted_at").alias("last_attempt_at"), "failures",
+            "username",
+            F.col("first.attempted_at").alias("first_attempt_at"),
+            F.col("last.attempted_at").alias("last_attempt_at"),
+            "failures",
         )
     )
-    return inner.unionByName(stitched).where(F.col("failures") >= min_length).select(
-        "username", "first_attempt_at", "last_attempt_at", F.col("failures").cast("long").alias("failures")
-    )
 
 
 def top_usernames(attempts: DataFrame, k: int = 10) -> DataFrame:

@@ -64,7 +64,7 @@ def test_streak_segments_do_not_change_the_result(spark, data_root):
 
     path = os.path.join(data_root, "odd")
     classified = logins.classified_attempts(read_table(spark, path, "login_attempts"), read_table(spark, path, "accounts"))
-    daily = sorted(map(tuple, logins.failed_streaks(classified).collect()))
+    minutes = sorted(map(tuple, logins.failed_streaks(classified).collect()))
     hourly = sorted(map(tuple, logins.failed_streaks(classified, segment_seconds=3600).collect()))
     whole = sorted(map(tuple, logins.failed_streaks(classified, segment_seconds=10**9).collect()))
-    assert hourly == daily == whole and daily
+    assert hourly == minutes == whole and minutes
