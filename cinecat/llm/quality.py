@@ -1,10 +1,10 @@
 """Document quality by Bradley-Terry ranking.
 
-Every pair of a good and a bad labelled document says that the first should rank
+A pair of a good and a bad labelled document says that the first should rank
 higher. Scores are linear in measurements of the text, and a logistic loss on the
-pairs' differences learns the weights. Only the order is learned this way; the
-cut between good and bad is the quantile of the scores at which as many documents
-fall below as were labelled bad.
+pairs' differences learns the weights. Every labelled document is in some pairs.
+Only the order is learned this way; the cut between good and bad is the score below
+which as many labelled documents fall as were labelled bad.
 """
 
 from collections.abc import Iterator
@@ -12,15 +12,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecat.llm.labels import in_fold, labelled_sample
+from cinecat.llm.labels import in_fold
+from cinecat.llm.rows import placed_rows
 from cinecat.llm.words import WHITE_SPACE, Words, text_runs
-from cinecat.sources.storage import read_table
+from cinecat.sources.storage import materialize, read_table
 
-#: Labelled texts of each class that a model is fitted on.
-PER_CLASS = 5000
+#: Documents of the other class that a labelled document is compared with, at least.
+OPPONENTS = 8
 #: The score at which a document counts as good.
 THRESHOLD = 0.3
 
@@ -85,39 +88,73 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
-def fit_quality(texts: pa.Array, good: np.ndarray, prior: float | None = None, pairs: int = 50_000, steps: int = 400) -> QualityModel:
-    """Fit a model on texts and their 0/1 labels, by random pairs of a good and a bad one.
+def labelled_measurements(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, measures, label`` of every document that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
+
+    Texts are measured where they are read, so only their measurements are moved.
+    An id with several labels counts as 1 if one of them is 1, and one with several
+    texts has the first measurements in order. Null ids and labels are left out.
+    """
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).dropna()
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label")).where("label in (0, 1)")
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = measure(batch["text"])
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32()), pa.array(found.ravel()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "measures"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    measures = docs.select("doc_id", "text").mapInArrow(measured, f"doc_id {kind}, measures array<double>")
+    return measures.join(known, "doc_id").groupBy("doc_id").agg(F.min("measures").alias("measures"), F.first("label").alias("label"))
+
+
+def _pairs(standard: DataFrame, good: int, bad: int) -> DataFrame:
+    """``difference, first_good``: each document against ``OPPONENTS`` of the other class at least.
+
+    Both classes are put in random order. Those of the larger class meet the other's
+    documents in turn, and half of the pairs are taken the other way round.
+    """
+    placed = placed_rows(standard.withColumn("draw", F.xxhash64("doc_id")), "label", ["draw", "doc_id"], "quality-places")
+    placed = placed.select("record.label", "record.measures", "place")
+    many = placed.where(F.col("label") == int(good >= bad)).withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(OPPONENTS - 1))))
+    many = many.select("round", F.col("measures").alias("one"), ((F.col("place") * OPPONENTS + F.col("round")) % min(good, bad)).alias("place"))
+    few = placed.where(F.col("label") != int(good >= bad)).select(F.col("measures").alias("other"), "place")
+    ahead = F.col("round") % 2
+    sign = F.when((ahead == 1) == F.lit(good >= bad), 1.0).otherwise(-1.0)
+    difference = F.zip_with("one", "other", lambda a, b: a - b)
+    return many.join(few, "place").select(F.transform(difference, lambda d: d * sign).alias("difference"), ahead.alias("first_good"))
+
+
+def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit a model on all documents that ``labels`` (``doc_id``, ``quality``) marks.
 
-    ``prior`` is the share of good texts to expect where the sample has another.
     Without labels of both classes there is nothing to rank, and every text is good.
+    Results are rounded, as the order in which tasks end changes the last digits of sums.
     """
-    good = np.asarray(good, int)
-    x = measure(texts)
-    if len(set(good.tolist())) < 2:
+    known = materialize(labelled_measurements(docs, labels), "quality-measures")
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    if len(counts) < 2:
         return QualityModel(np.zeros(9), np.ones(9), np.zeros(9), -1.0)
-    prior = good.mean() if prior is None else prior
-    model = QualityModel(x[good == 1].mean(axis=0), x[good == 1].std(axis=0) + 1e-3, np.zeros(9), 0.0)
-    z = np.clip((x - model.center) / model.scale, -10, 10)
-    rng = np.random.default_rng(0)
-    difference = z[rng.choice(np.flatnonzero(good == 1), pairs)] - z[rng.choice(np.flatnonzero(good == 0), pairs)]
-    for _ in range(steps):
-        miss = 1 / (1 + np.exp(np.clip(difference @ model.weights, -500, 500)))
-        model.weights = model.weights + 0.2 * (miss @ difference / pairs - 1e-4 * model.weights)
-    score = model.raw(x)
-    order = np.argsort(score)
-    share = np.where(good == 1, prior / good.mean(), (1 - prior) / (1 - good.mean()))[order].cumsum() / len(good)
-    at = min(max(int(np.searchsorted(share, 1 - prior)), 1), len(good) - 1)
-    model.cut = float(score[order[at - 1 : at + 1]].mean())
+    each = known.where("label = 1").select(F.posexplode("measures").alias("at", "value")).groupBy("at")
+    spread = each.agg(F.round(F.avg("value"), 9).alias("center"), F.round(F.stddev_pop("value") + 1e-3, 9).alias("scale")).orderBy("at").collect()
+    model = QualityModel(np.array([r["center"] for r in spread]), np.array([r["scale"] for r in spread]), np.zeros(9), 0.0)
+
+    def standardised(value: Column, at: Column) -> Column:
+        center, scale = (F.get(F.lit(v.tolist()), at) for v in (model.center, model.scale))
+        return F.greatest(F.least((value - center) / scale, F.lit(10.0)), F.lit(-10.0))
+
+    standard = known.select("doc_id", "label", F.transform("measures", standardised).alias("measures"))
+    pairs = _pairs(standard, counts[1], counts[0]).select(array_to_vector("difference").alias("features"), F.col("first_good").alias("label"))
+    model.weights = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-4).fit(pairs).coefficients.toArray().round(6)
+
+    score = F.aggregate(F.zip_with("measures", F.lit(model.weights.tolist()), lambda x, w: x * w), F.lit(0.0), lambda total, part: total + part)
+    scored = standard.select(F.lit(0).alias("all"), score.alias("score"), F.xxhash64("doc_id").alias("draw"))
+    ranked = placed_rows(scored, "all", ["score", "draw"], "quality-scores")  # equal scores are spread by the draw
+    model.cut = ranked.where(F.col("place").isin(counts[0] - 1, counts[0])).agg(F.avg("record.score")).first()[0]
     return model
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> QualityModel:
-    """Fit a model on at most ``per_class`` labelled documents of each class (labels: ``doc_id``, ``quality``)."""
-    sample, counts = labelled_sample(docs, labels, "quality", per_class)
-    prior = counts.get(1, 0) / max(1, sum(counts.values()))
-    return fit_quality(sample["text"].combine_chunks(), sample["label"].to_numpy(), prior)
-
-
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``docs`` with their ``quality_score``, which takes the place of a column of that name.
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from cinecat.llm.labels import labelled_sample
-from cinecat.llm.quality import document_quality, keep_good, measure, score_quality, train_quality
+from cinecat.llm.quality import document_quality, keep_good, labelled_measurements, measure, score_quality, train_quality
 from cinecat.llm.toxicity import fit_toxicity, score_toxicity, toxic_documents, train_toxicity
 
 
@@ -51,6 +51,14 @@ def test_a_repeated_id_is_sampled_once(spark):
     assert sample.to_pylist() == [{"text": "text 0", "label": 1}, {"text": "b", "label": 0}, {"text": None, "label": 0}] and counts == {0: 2, 1: 1}
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    # Made-up texts: the good ones are plain, the bad ones mostly digits, and 6000 of each are labelled.
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'some plain words', concat('no ', repeat('7', 9))) AS text")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 = 0 AS INT) AS quality")
+    assert labelled_measurements(docs, labels).groupBy("label").count().orderBy("label").collect() == [(0, 6000), (1, 6000)]
+    assert keep_good(docs, labels).count() == 6000
+
+
 ODD = [(None, None, "x"), (1, "", None), (1, "", None), (2, "word " * 50_000, "x")]
 
 
