@@ -9,6 +9,7 @@ import pytest
 
 from cinecat.plans.genre_counts import genre_counts_per_delivery_job, take_in_files
 from cinecat.schema import ACCOUNT_SCHEMA, LOGIN_ATTEMPT_SCHEMA, TITLE_COLUMNS, TITLE_HEADER, TITLE_SCHEMA
+from cinecat.sources.keyed_table import create_keyed_table, read_keyed_table, replace_keys
 from cinecat.sources.storage import read_table
 from cinecat.streaming.deliveries import create_catalog_table, read_catalog_table, run_upsert
 from cinecat.streaming.logins import logged_attempts, run_brute_force_alerts, run_hourly_outcomes
@@ -44,6 +45,15 @@ def test_each_file_is_merged_and_other_parts_stay(spark, scratch):
     assert read_catalog_table(spark, f"{scratch}/table").where("ID = 's1'").first()["Title"] == "c"
 
 
+def test_a_merge_writes_only_its_own_rows(spark, scratch):
+    create_keyed_table(spark.range(5000).selectExpr("id", "'old' AS state"), f"{scratch}/table")
+    for version, state in enumerate(["new", "newer"]):
+        replace_keys(spark.range(0, 6000, 60).selectExpr("id", f"'{state}' AS state"), f"{scratch}/table", version)
+    assert spark.read.parquet(f"{scratch}/table/data/*").count() == 200
+    table = read_keyed_table(spark, f"{scratch}/table", spark.range(1).selectExpr("id", "'' AS state").schema, "id")
+    assert dict(table.groupBy("state").count().collect()) == {"old": 4916, "newer": 100}
+
+
 def _genres(text):
     return {g.strip() for g in (text or "").replace("|", ",").split(",")} - {""}
 
