@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from cinecat.operators import setsim
 from cinecat.operators.topk import top_k_per_group
 from cinecat.operators.versions import latest_per_key, version_history
 
@@ -68,3 +69,20 @@ def test_streak_segments_do_not_change_the_result(spark, data_root):
     hourly = sorted(map(tuple, logins.failed_streaks(classified, segment_seconds=3600).collect()))
     whole = sorted(map(tuple, logins.failed_streaks(classified, segment_seconds=10**9).collect()))
     assert hourly == minutes == whole and minutes
+
+
+def test_sets_that_share_half_of_their_tokens_are_not_compared(spark):
+    # 300 sets of 22 tokens; any two have 11 in common.
+    sets = spark.range(300).withColumn("token", F.explode(F.sequence(F.lit(0), F.lit(21))))
+    sets = sets.select(F.col("id").alias("group"), F.xxhash64(F.when(F.col("token") < 11, -1).otherwise(F.col("id")), "token").alias("token"))
+    profiles = sets.groupBy("group").agg(F.array_sort(F.collect_set("token")).alias("tokens")).withColumn("size", F.size("tokens"))
+    keys = setsim.part_keys(profiles.withColumn("levels", setsim.levels(0.9)), 2)
+    alike = keys.groupBy("key").count().agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0]
+    assert alike < 0.01 * 300 * 299 / 2
+
+
+def test_similar_sets_of_every_size_are_found(spark):
+    # Sets of n tokens, and the same without every tenth: just similar enough.
+    rows = [(f"{n}-{copy}", n * 1000 + i) for n in (1, 9, 10, 20, 30, 57, 90, 200) for copy in (0, 1) for i in range(n) if not copy or i % 10 != 9]
+    found = setsim.jaccard_self_join(spark.createDataFrame(rows, "id string, n long").select("id", F.xxhash64("n").alias("token")), 0.9)
+    assert {r["id_a"]: r["similarity"] >= 0.9 for r in found.collect()} == {f"{n}-0": True for n in (1, 9, 10, 20, 30, 57, 90, 200)}
