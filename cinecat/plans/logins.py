@@ -53,6 +53,15 @@ def credentials(accounts: DataFrame) -> DataFrame:
     )
 
 
+def same_digest(given: str, stored: str) -> Column:
+    """Whether a computed digest equals a stored one, which isn't null.
+
+    Compared as structs, which are never null. Otherwise an inner join first filters out
+    null digests, and that filter computes the MD5 again for each byte of the digest.
+    """
+    return F.struct(F.col(given).alias("digest")) == F.struct(F.col(stored).alias("digest"))
+
+
 def classify(attempts: DataFrame, accounts: DataFrame, agree_on_name: bool = False) -> DataFrame:
     """Add ``outcome`` (and ``name``) to each attempt row.
 
@@ -68,7 +77,7 @@ def classify(attempts: DataFrame, accounts: DataFrame, agree_on_name: bool = Fal
             F.col("username").alias("_u"), F.col("password").alias("_p"), "records", "types",
             F.col("type").alias("_type"), F.col("name").alias("_name"),
         ),
-        (F.col("username") == F.col("_u")) & (F.col("_digest") == F.col("_p")),
+        (F.col("username") == F.col("_u")) & same_digest("_digest", "_p"),
         "left",
     )
     agree = (F.col("records") == 1) if agree_on_name else (F.col("types") == 1)
@@ -278,10 +287,10 @@ def risk_scores(classified: DataFrame) -> DataFrame:
 
 def _with_password_in_force(attempts: DataFrame, accounts: DataFrame, changes: DataFrame, how: str) -> DataFrame:
     """Join attempts to the accounts whose password at that moment they give; adds the account's ``type``."""
-    in_force = passwords_in_force(accounts, changes).withColumnRenamed("username", "_username")
+    in_force = passwords_in_force(accounts, changes).where("password IS NOT NULL").withColumnRenamed("username", "_username")
     match = (
         (F.col("username") == F.col("_username"))
-        & (F.col("_digest") == F.col("password"))
+        & same_digest("_digest", "password")
         & (F.col("since").isNull() | (F.col("since") <= F.col("attempted_at")))
         & (F.col("until").isNull() | (F.col("attempted_at") < F.col("until")))
     )

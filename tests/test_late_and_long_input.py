@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from cinecat.schema import ACCOUNT_SCHEMA, SIGNUP_SCHEMA
+from cinecat.plans import logins
+from cinecat.schema import ACCOUNT_SCHEMA, LOGIN_ATTEMPT_SCHEMA, SIGNUP_SCHEMA
 from cinecat.sources.csv import csv_field_count
 from cinecat.streaming.accounts import create_account_table, read_account_table, run_signup_append
 
@@ -35,3 +36,13 @@ def test_fields_of_long_and_unclosed_quotes(spark):
     lines = [f's1,"{"x, " * 30_000}",b', f's1,"{'""' * 5_000},",b', 's1,Movie,"Unclosed,b,c', 'a,"",b', '"a ""b"", c",d', 'a,b"c,d', ","]
     found = spark.createDataFrame([(x,) for x in lines], "line string").select(csv_field_count("line").alias("n")).collect()
     assert [r["n"] for r in found] == [len(next(csv.reader([x]))) for x in lines]
+
+
+def test_a_login_computes_its_digest_once(spark):
+    # Made-up credentials; an empty stored password is matched by no secret, not even a missing one.
+    accounts = spark.createDataFrame([("Kim", "User", "kim", ""), ("Lee", "User", "lee", None)], ACCOUNT_SCHEMA)
+    attempts = spark.createDataFrame([(i, name, secret, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1)) for i, (name, secret) in enumerate([("kim", None), ("kim", ""), ("lee", None)])], LOGIN_ATTEMPT_SCHEMA)
+    classified = logins.classified_attempts(attempts, accounts)
+    assert {r["outcome"] for r in classified.collect()} == {"Rejected"}
+    plan = logins.daily_active(classified)._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" in plan and not [line for line in plan.splitlines() if "Filter" in line and "md5" in line]
